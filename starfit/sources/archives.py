@@ -18,14 +18,20 @@ Every archive yields a status row, so unreadable archives can be set aside
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The readers below run inside Python workers. Shipping this module's code by
+# value lets executors run them without the library installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_BATCH = 65536
 CHUNK = 1 << 20
 
