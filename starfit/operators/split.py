@@ -13,10 +13,10 @@ Draw
     partitioning, executor count or reruns.
 
     A window over a whole stratum would put a quarter of the data in one task.
-    Instead rows are bucketed by a hash prefix (16^4 buckets by default), the
+    Instead rows are bucketed by a hash prefix (about sqrt(n) buckets), the
     small (stratum, bucket) count table gives each bucket's offset, and whole
     buckets are taken or left. Only the one boundary bucket per stratum is
-    ranked row by row, and it holds about n / 65536 rows.
+    ranked row by row, and it holds about sqrt(n) rows.
 
 Warm holdout
     A drawn row stays held out only if its movie and its user both occur among
@@ -26,6 +26,7 @@ Warm holdout
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,15 +36,32 @@ from starfit.functions.ratings import IDENTITY, draw_hash
 from starfit.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-BUCKET_PREFIX = 4
+MAX_PREFIX = 8
+
+
+def bucket_prefix(n: int) -> int:
+    """Hex digits of the hash prefix that buckets ``n`` rows into about sqrt(n) buckets.
+
+    That balances the two small pieces of the draw: the (stratum, bucket)
+    count table that is broadcast, and the one boundary bucket per stratum
+    that is ranked row by row. At 10^12 rows both stay near 10^6 rows.
+    """
+    if n <= 1:
+        return 1
+    return max(1, min(MAX_PREFIX, math.ceil(math.log(n, 16) / 2)))
 
 
 def quartile_breaks(df: DataFrame, col: str = "rating") -> list[float]:
     """Distinct quartile breaks of ``col`` (at most five numbers)."""
-    row = df.agg(F.percentile(col, QUARTILES).alias("q")).first()
+    return breaks_and_count(df, col)[0]
+
+
+def breaks_and_count(df: DataFrame, col: str = "rating") -> tuple[list[float], int]:
+    """Distinct quartile breaks of ``col`` and the row count, in one aggregation."""
+    row = df.agg(F.percentile(col, QUARTILES).alias("q"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["q"] is None:
-        return []
-    return sorted({float(v) for v in row["q"]})
+        return [], 0 if row is None else int(row["n"])
+    return sorted({float(v) for v in row["q"]}), int(row["n"])
 
 
 def stratum_of(breaks: list[float], col: str = "rating") -> Column:
@@ -84,11 +102,11 @@ def holdout_size(n: str, p: float) -> Column:
 
 
 def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum",
-                    prefix: int = BUCKET_PREFIX) -> DataFrame:
+                    prefix: int = 4) -> DataFrame:
     """Add boolean ``drawn``: exactly ceil(p*n) rows of each stratum, by seeded hash order.
 
-    ``df`` must hold the identity columns and ``stratum``; it is read twice, so
-    pass a materialized frame.
+    ``df`` must hold the identity columns and ``stratum``; it is read more than
+    once, so pass a materialized (or cheaply re-read) frame.
     """
     keyed = df.withColumn("_h", draw_hash(seed)).withColumn("_bucket", F.substring("_h", 1, prefix))
     counts = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -97,11 +115,15 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
     whole = Window.partitionBy(stratum)
     # At most (strata x 16^prefix) rows, a bound fixed by construction, so it
     # is safe to broadcast whatever the input size.
-    plan = (counts
-            .withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
-            .withColumn("_n", F.sum("_cnt").over(whole))
-            .withColumn("_take", holdout_size("_n", p))
-            .select(stratum, "_bucket", "_cnt", (F.col("_take") - F.col("_before")).alias("_need")))
+    # Stored once: both branches below read it, and each would otherwise
+    # re-run the count aggregation under its own pushed-down filter.
+    plan = materialize(
+        counts
+        .withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
+        .withColumn("_n", F.sum("_cnt").over(whole))
+        .withColumn("_take", holdout_size("_n", p))
+        .select(stratum, "_bucket", "_cnt", (F.col("_take") - F.col("_before")).alias("_need")),
+        "draw-plan")
     planned = keyed.join(F.broadcast(plan), [stratum, "_bucket"])
     boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
     whole_buckets = planned.where(~boundary).withColumn("drawn", F.col("_need") >= F.col("_cnt"))
@@ -135,18 +157,21 @@ def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_labe
                   cold_label: str) -> DataFrame:
     """Stratify, draw and label one split of distinct ratings.
 
+    ``df`` is read several times (quartiles, bucket counts, draw, key
+    lookups), so it should be a stored or materialized table.
+
     Output: identity columns, ``stratum``, ``split`` (``held_label`` for warm
     drawn rows, ``cold_label`` for drawn rows with an unseen movie or user,
     ``kept_label`` for undrawn rows).
     """
-    base = materialize(df.select(*IDENTITY))
-    breaks = quartile_breaks(base)
+    base = df.select(*IDENTITY)
+    breaks, n = breaks_and_count(base)
     strat = base.withColumn("stratum", stratum_of(breaks))
-    drawn = warm_flag(stratified_draw(strat, p, seed))
+    drawn = warm_flag(materialize(stratified_draw(strat, p, seed, prefix=bucket_prefix(n)), "draw"))
     split = (F.when(~F.col("drawn"), F.lit(kept_label))
              .when(F.col("warm"), F.lit(held_label))
              .otherwise(F.lit(cold_label)))
-    return materialize(drawn.select(*IDENTITY, "stratum", split.alias("split")))
+    return materialize(drawn.select(*IDENTITY, "stratum", split.alias("split")), "split")
 
 
 def dev_validation_split(valid: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
@@ -176,8 +201,9 @@ def three_way_split(valid: DataFrame, p_validation: float = 0.1, p_test: float =
     splits dev into train and test (cold test rows are dropped). Output:
     identity columns and ``split``; the result is materialized.
     """
-    first = dev_validation_split(valid, p_validation, seeds[0])
+    first = dev_validation_split(materialize(valid.select(*IDENTITY), "valid"),
+                                 p_validation, seeds[0])
     dev = first.where(F.col("split") == "dev").select(*IDENTITY)
     second = train_test_split(dev, p_test, seeds[1])
     validation = first.where(F.col("split") == "validation").select(*IDENTITY, "split")
-    return materialize(second.select(*IDENTITY, "split").unionByName(validation))
+    return second.select(*IDENTITY, "split").unionByName(validation)

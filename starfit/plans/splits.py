@@ -43,7 +43,8 @@ FROM st GROUP BY stratum
 def split_dev_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded stratified tenth as validation; drawn rows with an unseen movie or user
     return to dev. Columns: identity, stratum, split ('dev' or 'validation')."""
-    out = dev_validation_split(common.valid(spark, data_dir), common.P_VALIDATION, common.SEEDS[0])
+    out = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
+                               common.P_VALIDATION, common.SEEDS[0])
     return out.select(*IDENTITY, "stratum", "split")
 
 
@@ -57,8 +58,8 @@ FROM w1
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev rows labelled 'train', 'test' (a seeded stratified fifth) or 'dropped'
     (drawn but with a movie or user absent from train)."""
-    first = dev_validation_split(common.valid(spark, data_dir), common.P_VALIDATION,
-                                 common.SEEDS[0])
+    first = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
+                                 common.P_VALIDATION, common.SEEDS[0])
     dev = first.where(F.col("split") == "dev").select(*IDENTITY)
     return train_test_split(dev, common.P_TEST, common.SEEDS[1]).select(*IDENTITY, "stratum", "split")
 

@@ -83,14 +83,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/starfit-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage by writing it as a Parquet table.
 
-    The result survives executor loss (it lives in the shared checkpoint
-    folder) and later plans start from it instead of re-running the input.
+    The table lives in the shared checkpoint folder, so it survives the loss
+    of an executor, and later plans read it back with column pruning and
+    filter pushdown instead of re-running the input. (A plain RDD checkpoint
+    would compute the input twice and store rows without column pruning.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
