@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.operators.clean import active_users
-from starfit.operators.model import check_lambda, global_mean, item_effects
+from starfit.operators.model import check_lambda, fit_baseline, global_mean, item_effects
+from starfit.operators.recommend import top_n_per_user
 from starfit.operators.reports import histogram, shrinkage, top_k
 from starfit.plans import common
-from starfit.plans.oracle_sql import SPLIT_CTES, VALID_CTE
+from starfit.plans.oracle_sql import SPLIT_CTES, VALID_CTE, baseline_ctes
 from starfit.session import materialize
 from starfit.sources import tables
 
@@ -123,3 +124,27 @@ s AS (SELECT movie_id, count(*) AS n, sum(rating) - count(*) * (SELECT mu FROM t
       FROM train GROUP BY movie_id)
 SELECT movie_id, s / n AS original, s / (n + 3.0) AS regularized, n, sqrt(n) AS size FROM s
 """
+
+
+def recommend_top_n_per_user(spark: SparkSession, data_dir: str, lam: float = 5.5,
+                             k: int = 10) -> DataFrame:
+    """For every user, the k movies they have not rated with the highest prediction
+    from the model fitted on all valid ratings."""
+    valid = materialize(common.valid(spark, data_dir))
+    model = fit_baseline(valid, lam)
+    return top_n_per_user(model, valid, k)
+
+
+RECOMMEND_TOP_N_PER_USER_SQL = "WITH" + VALID_CTE + "," + baseline_ctes("valid", "5.5") + """,
+rated AS (SELECT DISTINCT user_id, movie_id FROM valid),
+cand AS (
+  SELECT u.user_id, b.movie_id, (SELECT mu FROM mu) + b.b_i + u.b_u AS pred
+  FROM bu u CROSS JOIN bi b
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.movie_id = b.movie_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pred DESC, movie_id) AS rank
+  FROM cand
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, pred FROM ranked WHERE rank <= 10
+"""
