@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY
 from starfit.operators.evaluate import rmse
+from starfit.operators.joint import JointFit, joint_effects
 from starfit.operators.model import BaselineModel, fit_baseline
 from starfit.plans import common
 from starfit.plans.oracle_sql import SPLIT_CTES, VALID_CTE, baseline_ctes, predictions
@@ -267,3 +268,30 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, lam: float = PROD
 
 SCORE_WITH_SAVED_MODEL_SQL = SPLIT_CTES + "," + baseline_ctes("dev", "5.5") + """
 SELECT user_id, movie_id, rating, rated_at, pred FROM (""" + predictions("validation") + ")"
+
+
+def joint_effects_fit(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA,
+                      tol: float = 1e-9) -> DataFrame:
+    """The exact penalized least-squares movie and user effects on train, in long form."""
+    fit = joint_effects(common.splits(spark, data_dir).train, lam, tol)
+    return joint_long_form(fit)
+
+
+def joint_long_form(fit: JointFit) -> DataFrame:
+    return (fit.items.select(F.lit("item").alias("effect"), F.col("movie_id").alias("id"), "n", "b")
+            .unionByName(fit.users.select(F.lit("user").alias("effect"),
+                                          F.col("user_id").alias("id"), "n", "b")))
+
+
+def write_joint_fit(spark: SparkSession, data_dir: str, out_root: str,
+                    lam: float = TUNED_LAMBDA, tol: float = 1e-9) -> dict[str, str]:
+    """Store the joint fit's movie and user effect tables and a one-row fit log
+    (penalty, iterations, bound on the distance to the exact answer)."""
+    fit = joint_effects(common.splits(spark, data_dir).train, lam, tol)
+    log = spark.createDataFrame([(float(lam), float(fit.mu), fit.iterations, fit.error_bound)],
+                                "lam double, mu double, iterations int, error_bound double")
+    return {
+        "joint_item_effects": sinks.write_table(fit.items, out_root, "joint_item_effects"),
+        "joint_user_effects": sinks.write_table(fit.users, out_root, "joint_user_effects"),
+        "joint_fit_log": sinks.write_table(log, out_root, "joint_fit_log"),
+    }
