@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY
 from starfit.operators.evaluate import rmse
+from starfit.operators.factorization import factor_report, factorize_residuals, residual_components
 from starfit.operators.joint import JointFit, joint_effects
 from starfit.operators.model import BaselineModel, fit_baseline
 from starfit.plans import common
@@ -295,3 +296,29 @@ def write_joint_fit(spark: SparkSession, data_dir: str, out_root: str,
         "joint_user_effects": sinks.write_table(fit.users, out_root, "joint_user_effects"),
         "joint_fit_log": sinks.write_table(log, out_root, "joint_fit_log"),
     }
+
+
+def matrix_factorization(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA,
+                         rank: int = 10, reg: float = 0.1, iterations: int = 10) -> DataFrame:
+    """ALS factors fitted to the train residuals of the movie-plus-user model; test RMSE
+    of the baseline alone and with the factor term."""
+    parts = common.splits(spark, data_dir)
+    baseline = fit_baseline(parts.train, lam)
+    fit = factorize_residuals(parts.train, baseline, rank, reg, iterations)
+    return factor_report(fit, parts.test, rank, reg)
+
+
+def pca_of_residuals(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA,
+                     k: int = 3, iterations: int = 15) -> DataFrame:
+    """Leading principal axes of the user-by-movie train residual matrix: per component
+    its singular value and every movie's loading (similar movies load alike)."""
+    parts = common.splits(spark, data_dir)
+    baseline = fit_baseline(parts.train, lam)
+    resid = baseline.predict(parts.train).select(
+        "user_id", "movie_id", (F.col("rating") - F.col("pred")).alias("residual"))
+    loadings, values = residual_components(resid, k, iterations)
+    singular = spark.createDataFrame([(c + 1, v) for c, v in enumerate(values)],
+                                     "component int, singular_value double")
+    # k rows: a bound set by the caller.
+    return (loadings.join(F.broadcast(singular), "component")
+            .select("component", "singular_value", "movie_id", "loading"))
