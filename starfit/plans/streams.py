@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.session import scratch_path
+from starfit.sources import tables
 from starfit.streaming import jobs
+from starfit.streaming.prequential import prequential_errors
 
 
 def stream_parse_rating_files(spark: SparkSession, data_dir: str,
@@ -58,3 +60,10 @@ def stream_running_item_effects(spark: SparkSession, data_dir: str, lam: float =
     """Penalized movie effects maintained as ratings stream in."""
     root = out_root or scratch_path(spark, "stream-effects")
     return jobs.run_running_item_effects(jobs.table_stream(spark, data_dir, "ratings"), root, lam)
+
+
+def stream_prequential_rmse(spark: SparkSession, data_dir: str, lam: float = 3.0,
+                            period: str = "month") -> DataFrame:
+    """Test-then-train error over time: each month's arriving ratings scored by the
+    online baseline as it stood before the month, with the running RMSE."""
+    return prequential_errors(tables.ratings(spark, data_dir), lam, period)
