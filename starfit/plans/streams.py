@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit.plans.ingest import PARSE_RATING_LINES_SQL
+from starfit.plans.oracle_sql import SCALE_SQL, VALID_CTE
+from starfit.plans.summaries import MOVIE_RATING_COUNTS_SQL
 from starfit.session import scratch_path
 from starfit.sources import tables
 from starfit.streaming import jobs
@@ -67,3 +70,26 @@ def stream_prequential_rmse(spark: SparkSession, data_dir: str, lam: float = 3.0
     """Test-then-train error over time: each month's arriving ratings scored by the
     online baseline as it stood before the month, with the running RMSE."""
     return prequential_errors(tables.ratings(spark, data_dir), lam, period)
+
+
+STREAM_PARSE_RATING_FILES_SQL = PARSE_RATING_LINES_SQL
+
+STREAM_DEDUPE_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, min(ingested_at) AS first_ingested_at
+FROM ratings
+WHERE rating IN {SCALE_SQL} AND rated_at IS NOT NULL
+GROUP BY user_id, movie_id, rating, rated_at
+"""
+
+STREAM_MOVIE_RATING_COUNTS_SQL = MOVIE_RATING_COUNTS_SQL
+
+STREAM_DAILY_MOVIE_COUNTS_SQL = "WITH" + VALID_CTE + """
+SELECT movie_id, CAST(rated_at AS DATE) AS day, count(*) AS n, avg(rating) AS mean_rating
+FROM valid GROUP BY movie_id, CAST(rated_at AS DATE)
+"""
+
+STREAM_RUNNING_ITEM_EFFECTS_SQL = "WITH" + VALID_CTE + """
+SELECT movie_id, count(*) AS n,
+       (sum(rating) - count(*) * (SELECT avg(rating) FROM valid)) / (count(*) + 3.0) AS b_i
+FROM valid GROUP BY movie_id
+"""

@@ -237,3 +237,48 @@ def kfold_cv(dev: DataFrame, lams: list[float], k: int = 5, seed: int = 3) -> Da
 def kfold_lambda_cv(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 3) -> DataFrame:
     """Choose the penalty by k-fold cross-validation over the dev set."""
     return kfold_cv(common.splits(spark, data_dir).dev, lambda_grid(), k, seed)
+
+
+KFOLD_LAMBDA_CV_SQL = SPLIT_CTES + ",\n" + grid_cte() + """,
+kb AS (SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS br
+       FROM dev),
+ks AS (
+  SELECT d.*, CAST(greatest(1, len(list_filter(br, lambda b: b < d.rating))) AS INTEGER) AS stratum,
+         md5(concat_ws(':', '3', d.user_id, d.movie_id, CAST(d.rating * 2 AS BIGINT),
+                       CAST(d.rated_at AS VARCHAR))) AS h
+  FROM dev d, kb
+),
+kf AS (
+  SELECT user_id, movie_id, rating,
+         CAST((row_number() OVER (PARTITION BY stratum
+                                  ORDER BY h, user_id, movie_id, rating, rated_at) - 1) % 5
+              AS INTEGER) AS fold
+  FROM ks
+),
+folds AS (SELECT CAST(i AS INTEGER) AS cv FROM range(0, 5) t(i)),
+cv_fit AS (SELECT f.cv, k.user_id, k.movie_id, k.rating FROM kf k JOIN folds f ON k.fold <> f.cv),
+cv_score AS (SELECT fold AS cv, user_id, movie_id, rating FROM kf),
+cv_mu AS (SELECT cv, avg(rating) AS mu FROM cv_fit GROUP BY cv),
+cv_bi AS (
+  SELECT f.cv, g.lam, f.movie_id,
+         (sum(f.rating) - count(*) * any_value(m.mu)) / (count(*) + g.lam) AS b_i
+  FROM cv_fit f JOIN cv_mu m USING (cv) CROSS JOIN grid g GROUP BY f.cv, g.lam, f.movie_id
+),
+cv_bu AS (
+  SELECT f.cv, g.lam, f.user_id,
+         sum(f.rating - m.mu - bi.b_i) / (count(*) + g.lam) AS b_u
+  FROM cv_fit f JOIN cv_mu m USING (cv) CROSS JOIN grid g
+  JOIN cv_bi bi ON bi.cv = f.cv AND bi.lam = g.lam AND bi.movie_id = f.movie_id
+  GROUP BY f.cv, g.lam, f.user_id
+),
+per_fold AS (
+  SELECT s.cv, g.lam, count(*) AS scored,
+         sqrt(avg(power(s.rating - (m.mu + bi.b_i + bu.b_u), 2))) AS rmse
+  FROM cv_score s JOIN cv_mu m USING (cv) CROSS JOIN grid g
+  JOIN cv_bi bi ON bi.cv = s.cv AND bi.lam = g.lam AND bi.movie_id = s.movie_id
+  JOIN cv_bu bu ON bu.cv = s.cv AND bu.lam = g.lam AND bu.user_id = s.user_id
+  GROUP BY s.cv, g.lam
+)
+SELECT lam, CAST(count(*) AS INTEGER) AS folds, sum(scored) AS scored, avg(rmse) AS mean_rmse
+FROM per_fold GROUP BY lam
+"""
