@@ -96,7 +96,8 @@ def run_tables(parts: common.Splits, movies: DataFrame) -> dict[str, DataFrame]:
     curve_final = sweep_item_user(parts.dev, parts.validation, grid).select(
         F.lit("final").alias("curve"), "lam", "rmse")
     chosen = best_lambda(curve_iu).first()
-    best_lam = float(chosen["lam"]) if chosen is not None else 0.0
+    # With no scorable test row no penalty can be chosen; user effects are then unpenalized.
+    best_lam = float(chosen["lam"]) if chosen is not None and chosen["lam"] is not None else 0.0
     user_model = fit_baseline(train, best_lam)
     spark = train.sparkSession
     return {
