@@ -199,11 +199,13 @@ def three_way_split(valid: DataFrame, p_validation: float = 0.1, p_test: float =
 
     The first split holds out validation (cold rows return to dev); the second
     splits dev into train and test (cold test rows are dropped). Output:
-    identity columns and ``split``; the result is materialized.
+    identity columns and ``split``; the result is stored partitioned by split.
     """
     first = dev_validation_split(materialize(valid.select(*IDENTITY), "valid"),
                                  p_validation, seeds[0])
     dev = first.where(F.col("split") == "dev").select(*IDENTITY)
     second = train_test_split(dev, p_test, seeds[1])
     validation = first.where(F.col("split") == "validation").select(*IDENTITY, "split")
-    return second.select(*IDENTITY, "split").unionByName(validation)
+    # Stored by label: jobs that read only train or test skip the other folders.
+    return materialize(second.select(*IDENTITY, "split").unionByName(validation), "labelled",
+                       partition_by=["split"])

@@ -83,18 +83,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/starfit-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage",
+                partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage by writing it as a Parquet table.
 
     The table lives in the shared checkpoint folder, so it survives the loss
     of an executor, and later plans read it back with column pruning and
     filter pushdown instead of re-running the input. (A plain RDD checkpoint
     would compute the input twice and store rows without column pruning.)
+    With ``partition_by``, later filters on those columns skip whole folders.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    out = spark.read.parquet(path)
+    return out.select(*df.columns) if partition_by else out
 
 
 def local_path(path: str) -> str:
