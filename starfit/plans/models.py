@@ -322,3 +322,59 @@ def pca_of_residuals(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMB
     # k rows: a bound set by the caller.
     return (loadings.join(F.broadcast(singular), "component")
             .select("component", "singular_value", "movie_id", "loading"))
+
+
+#: Genre strings that name no genre.
+NO_GENRE = ["", "(no genres listed)"]
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA) -> DataFrame:
+    """Per user and genre, how much the user's train ratings of that genre beat the
+    movie-plus-user model: n, mean residual, and the residual sum shrunk by
+    (n + lam). This is the "users who like a genre rate it higher" effect."""
+    parts = common.splits(spark, data_dir)
+    model = fit_baseline(parts.train, lam)
+    resid = model.predict(parts.train).withColumn("residual", F.col("rating") - F.col("pred"))
+    genres = (tables.movies(spark, data_dir, ["movie_id", "genres"])
+              .where(~F.col("genres").isin(*NO_GENRE))
+              .select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+              .where(F.col("genre") != "").distinct())
+    # Reduce to (user, movie) first so the genre lookup sees each pair once.
+    per_pair = (resid.groupBy("user_id", "movie_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("residual").alias("r")))
+    return (per_pair.join(genres, "movie_id")
+            .groupBy("user_id", "genre")
+            .agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+            .select("user_id", "genre", "n", (F.col("r") / F.col("n")).alias("mean_residual"),
+                    (F.col("r") / (F.col("n") + F.lit(float(lam)))).alias("affinity")))
+
+
+USER_GENRE_AFFINITY_SQL = SPLIT_CTES + "," + baseline_ctes("train", "4.75") + """,
+p AS (""" + predictions("train") + """),
+g AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+  FROM movies WHERE genres NOT IN ('', '(no genres listed)')
+)
+SELECT user_id, genre, count(*) AS n, avg(rating - pred) AS mean_residual,
+       sum(rating - pred) / (count(*) + 4.75) AS affinity
+FROM p JOIN g USING (movie_id) WHERE genre <> ''
+GROUP BY user_id, genre
+"""
+
+
+def rating_time_effects(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA) -> DataFrame:
+    """Per calendar month of rating: train rows and the mean residual of the
+    movie-plus-user model, a time effect the model does not yet include."""
+    parts = common.splits(spark, data_dir)
+    model = fit_baseline(parts.train, lam)
+    resid = model.predict(parts.train).withColumn("residual", F.col("rating") - F.col("pred"))
+    return (resid.groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("b_t")))
+
+
+RATING_TIME_EFFECTS_SQL = SPLIT_CTES + "," + baseline_ctes("train", "4.75") + """,
+p AS (""" + predictions("train") + """)
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n,
+       avg(rating - pred) AS b_t
+FROM p GROUP BY 1
+"""
