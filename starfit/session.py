@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Runtime broadcast of a join side whose measured size is below this.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -99,7 +101,8 @@ def materialize(df: DataFrame, name: str = "stage",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = spark.read.parquet(path)
+    # The schema is given so that an empty result (no data files) reads back too.
+    out = spark.read.schema(df.schema).parquet(path)
     return out.select(*df.columns) if partition_by else out
 
 
