@@ -95,9 +95,9 @@ def late_arrivals_by_day(ratings: DataFrame) -> DataFrame:
 def latest_rating_per_pair(valid: DataFrame) -> DataFrame:
     """Each user's latest valid rating of each movie and how often they rated it.
 
-    The latest is the greatest rated_at, then the greatest rating. ``max_by``
-    over a struct keeps this a plain aggregate (no window), so it is
-    partially aggregated per task.
+    The latest is the greatest rated_at, then the greatest rating. ``max`` of
+    a (rated_at, rating) struct keeps this a plain aggregate (no window), so
+    it is combined map-side like a count.
     """
     latest = F.max(F.struct("rated_at", "rating"))
     return (valid.groupBy("user_id", "movie_id")

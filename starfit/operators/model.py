@@ -102,9 +102,9 @@ class BaselineModel:
                                            F.col("n").cast("bigint").alias("n"),
                                            F.col("b_u").alias("b")))
         if include_mean or not parts:
-            spark = (self.items or self.users).sparkSession if parts else None
-            if spark is None:
-                raise ValueError("a mean-only model has no session to build a frame")
+            if not parts:
+                raise ValueError("a mean-only model has no effect tables to take a session from")
+            spark = parts[0].sparkSession
             parts.insert(0, spark.createDataFrame(
                 [("mean", None, int(self.rows), float(self.mu))],
                 "effect string, id bigint, n bigint, b double"))

@@ -47,7 +47,10 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     spark = values.sparkSession
     # The bin list has exactly ``bins`` rows, a bound set by the caller.
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    edge = lambda b: F.lit(lo) + b * F.lit(width) / F.lit(bins)
+
+    def edge(b):
+        return F.lit(lo) + b * F.lit(width) / F.lit(bins)
+
     return (all_bins.join(F.broadcast(counts), "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))

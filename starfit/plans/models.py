@@ -158,14 +158,17 @@ SELECT rating, count(*) AS n, avg(pred) AS mean_pred, avg(rating - pred) AS mean
 FROM p GROUP BY rating
 """
 
-#: User activity buckets by train row count: (label, lowest count).
+#: User activity buckets by train row count: label and lowest count, in order.
 ACTIVITY_BUCKETS = [("1-9", 1), ("10-29", 10), ("30-99", 30), ("100-299", 100), ("300+", 300)]
 
 
 def activity_bucket(count_col: str) -> F.Column:
+    """Label of the activity bucket holding a user's train row count."""
     c = F.col(count_col)
-    expr = F.when(c < 10, "1-9").when(c < 30, "10-29").when(c < 100, "30-99")
-    return expr.when(c < 300, "100-299").otherwise("300+")
+    expr = None
+    for (label, _), (_, next_low) in zip(ACTIVITY_BUCKETS, ACTIVITY_BUCKETS[1:]):
+        expr = F.when(c < next_low, label) if expr is None else expr.when(c < next_low, label)
+    return expr.otherwise(ACTIVITY_BUCKETS[-1][0])
 
 
 def rmse_by_activity_bucket(spark: SparkSession, data_dir: str,
