@@ -14,7 +14,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for table in TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
