@@ -115,14 +115,14 @@ def run_tables(parts: common.Splits, movies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def save_tables(named: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Write each table to its own folder (committed atomically), read each back and
-    report name and rows as read back."""
+def save_tables(named: dict[str, DataFrame], out_root: str, group: str = "run") -> DataFrame:
+    """Write each table to its own folder inside one committed version of ``group``
+    (a new run replaces the previous one as a whole), read each back and report
+    name and rows as read back."""
     spark = next(iter(named.values())).sparkSession
-    counts = []
-    for name, df in named.items():
-        folder = sinks.write_table(df, out_root, name)
-        counts.append((name, spark.read.parquet(folder).count()))
+    sinks.write_group(named, out_root, group)
+    stored = sinks.read_group(spark, out_root, group)
+    counts = [(name, stored[name].count()) for name in named]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
@@ -153,9 +153,9 @@ def rating_analysis_run(spark: SparkSession, data_dir: str, out_root: str | None
     parts = common.Splits(labelled.select(*IDENTITY, "split"))
     movies = latest_catalog(sinks.read_table(spark, root, "archive_catalog"), arch)
     results = run_tables(parts, movies.select("movie_id", "title"))
-    for name in ["mean", "item_effects", "user_effects", "tuning_curves", "top_items", "comparison"]:
-        sinks.write_table(results[name], root, name)
-    return sinks.read_table(spark, root, "comparison")
+    names = ["mean", "item_effects", "user_effects", "tuning_curves", "top_items", "comparison"]
+    sinks.write_group({name: results[name] for name in names}, root, "results")
+    return sinks.read_group(spark, root, "results")["comparison"]
 
 
 def ingest_archives_from(arch: DataFrame, out_root: str) -> None:

@@ -235,13 +235,9 @@ SELECT 'user', user_id, n, b_u FROM bu
 """
 
 
-def save_model(model_long: DataFrame, root: str) -> dict[str, str]:
-    """Store a long-form model as tables ``mean``, ``item_effects`` and ``user_effects``.
-
-    The three tables are written first and committed last, so a reader never
-    mixes a new mean with old effects.
-    """
-    parts = {
+def model_tables(model_long: DataFrame) -> dict[str, DataFrame]:
+    """Split a long-form model into tables ``mean``, ``item_effects``, ``user_effects``."""
+    return {
         "mean": model_long.where(F.col("effect") == "mean").select(F.col("n").alias("rows"),
                                                                    F.col("b").alias("mu")),
         "item_effects": model_long.where(F.col("effect") == "item").select(
@@ -249,15 +245,31 @@ def save_model(model_long: DataFrame, root: str) -> dict[str, str]:
         "user_effects": model_long.where(F.col("effect") == "user").select(
             F.col("id").alias("user_id"), "n", F.col("b").alias("b_u")),
     }
-    return {name: sinks.write_table(df, root, name) for name, df in parts.items()}
 
 
-def load_model(spark: SparkSession, root: str):
+def save_model(model_long: DataFrame, root: str, name: str = "model") -> str:
+    """Store a long-form model as one committed group of three tables, so a new model
+    replaces the previous one only when all of its tables are written."""
+    return sinks.write_group(model_tables(model_long), root, name)
+
+
+def load_model(spark: SparkSession, root: str, name: str = "model") -> BaselineModel:
     """Reload a stored model as a :class:`~starfit.operators.model.BaselineModel`."""
-    mean = sinks.read_table(spark, root, "mean").first()
+    group = sinks.read_group(spark, root, name)
+    mean = group["mean"].first()
     return BaselineModel(mu=mean["mu"], rows=int(mean["rows"]), lam=float("nan"),
-                         items=sinks.read_table(spark, root, "item_effects"),
-                         users=sinks.read_table(spark, root, "user_effects"))
+                         items=group["item_effects"], users=group["user_effects"])
+
+
+def write_model(spark: SparkSession, data_dir: str, out_root: str, lam: float = PRODUCTION_LAMBDA,
+                fit_on: str = "all") -> str:
+    """Fit the movie-plus-user model on all valid ratings (``fit_on='all'``) or on a part
+    of the split (``'train'`` or ``'dev'``) and store it as group ``model``."""
+    if fit_on == "all":
+        rows = materialize(common.valid(spark, data_dir))
+    else:
+        rows = getattr(common.splits(spark, data_dir), fit_on)
+    return save_model(fit_baseline(rows, lam).long_form(include_mean=True), out_root)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, lam: float = PRODUCTION_LAMBDA,
@@ -381,3 +393,17 @@ SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n,
        avg(rating - pred) AS b_t
 FROM p GROUP BY 1
 """
+
+
+def write_effects(spark: SparkSession, data_dir: str, out_root: str, lam: float = 0.0,
+                  effects: tuple[str, ...] = ("item", "user")) -> str:
+    """Fit on train and store ``mean``, ``item_effects`` (with n and s) and, when
+    asked, ``user_effects`` as one committed group ``effects``."""
+    model = fit_baseline(common.splits(spark, data_dir).train, lam, effects)
+    tables = {"mean": spark.createDataFrame([(int(model.rows), float(model.mu), float(lam))],
+                                            "rows bigint, mu double, lam double")}
+    if model.items is not None:
+        tables["item_effects"] = model.items
+    if model.users is not None:
+        tables["user_effects"] = model.users
+    return sinks.write_group(tables, out_root, "effects")

@@ -148,3 +148,11 @@ ranked AS (
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, pred FROM ranked WHERE rank <= 10
 """
+
+
+def write_recommendations(spark: SparkSession, data_dir: str, out_root: str, lam: float = 5.5,
+                          k: int = 10) -> str:
+    """Store the top-k recommendations per user as a new committed table version."""
+    from starfit.sources import sinks
+    return sinks.write_table(recommend_top_n_per_user(spark, data_dir, lam, k), out_root,
+                             "recommendations")

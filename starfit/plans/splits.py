@@ -124,3 +124,27 @@ SELECT l.split, coalesce(rows, 0) AS rows, coalesce(users, 0) AS users,
        coalesce(rows, 0) / (SELECT count(*) FROM labelled) AS share
 FROM labels l LEFT JOIN per USING (split)
 """
+
+
+def write_dev_validation(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Store ``dev``, ``validation`` and ``returned`` (drawn rows sent back to dev)
+    as one committed group; returns rows per table."""
+    out = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
+                               common.P_VALIDATION, common.SEEDS[0])
+    tables = {"dev": out.where(F.col("split") == "dev").select(*IDENTITY, "stratum"),
+              "validation": out.where(F.col("split") == "validation").select(*IDENTITY, "stratum"),
+              "returned": out.where(F.col("returned")).select(*IDENTITY, "stratum")}
+    sinks.write_group(tables, out_root, "dev_validation")
+    stored = sinks.read_group(spark, out_root, "dev_validation")
+    return spark.createDataFrame([(n, stored[n].count()) for n in tables], "name string, rows bigint")
+
+
+def write_train_test(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Store ``train``, ``test`` and ``dropped`` as one committed group; returns rows
+    per table (the dropped count among them)."""
+    labelled = split_train_test(spark, data_dir)
+    tables = {name: labelled.where(F.col("split") == name).select(*IDENTITY, "stratum")
+              for name in ["train", "test", "dropped"]}
+    sinks.write_group(tables, out_root, "train_test")
+    stored = sinks.read_group(spark, out_root, "train_test")
+    return spark.createDataFrame([(n, stored[n].count()) for n in tables], "name string, rows bigint")

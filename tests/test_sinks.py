@@ -48,3 +48,39 @@ def test_incremental_sums_rerun_is_stable(spark, sf0001, out_dir):
     b = {r["movie_id"]: (r["n"], r["sum_rating"])
          for r in ingest.incremental_item_sums(spark, sf0001, store_root=out_dir).collect()}
     assert a == b
+
+
+def test_group_commit_switches_all_tables_together(spark, out_dir):
+    sinks.write_group({"a": spark.range(1), "b": spark.range(2)}, out_dir, "g")
+    # A stopped writer leaves a newer version folder without its commit marker.
+    spark.range(50).write.parquet(os.path.join(out_dir, "g", "v=99999999999999999999-dead", "a"))
+    group = sinks.read_group(spark, out_dir, "g")
+    assert group["a"].count() == 1 and group["b"].count() == 2
+    sinks.write_group({"a": spark.range(3), "b": spark.range(4)}, out_dir, "g")
+    group = sinks.read_group(spark, out_dir, "g")
+    assert group["a"].count() == 3 and group["b"].count() == 4
+
+
+def test_saved_model_round_trip(spark, sf0001, out_dir):
+    from starfit.operators.model import fit_baseline
+    from starfit.plans import common, models
+    valid = common.valid(spark, sf0001)
+    model = fit_baseline(valid, 5.5)
+    models.save_model(model.long_form(include_mean=True), out_dir)
+    again = models.load_model(spark, out_dir)
+    a = {(r["user_id"], r["movie_id"], r["rating"], r["rated_at"]): r["pred"]
+         for r in model.predict(valid).collect()}
+    b = {(r["user_id"], r["movie_id"], r["rating"], r["rated_at"]): r["pred"]
+         for r in again.predict(valid).collect()}
+    assert a == b
+
+
+def test_split_tables_are_stored(spark, sf0001, out_dir):
+    from starfit.plans import splits
+    dv = {r["name"]: r["rows"] for r in splits.write_dev_validation(spark, sf0001, out_dir).collect()}
+    tt = {r["name"]: r["rows"] for r in splits.write_train_test(spark, sf0001, out_dir).collect()}
+    labelled = splits.split_three_way(spark, sf0001)
+    counts = {r["split"]: r["count"] for r in labelled.groupBy("split").count().collect()}
+    assert dv["validation"] == counts.get("validation", 0)
+    assert dv["dev"] == tt["train"] + tt["test"] + tt["dropped"]
+    assert tt["train"] == counts.get("train", 0) and tt["test"] == counts.get("test", 0)
