@@ -13,10 +13,13 @@ Draw
     partitioning, executor count or reruns.
 
     A window over a whole stratum would put a quarter of the data in one task.
-    Instead rows are bucketed by a hash prefix (about sqrt(n) buckets), the
-    small (stratum, bucket) count table gives each bucket's offset, and whole
-    buckets are taken or left. Only the one boundary bucket per stratum is
-    ranked row by row, and it holds about sqrt(n) rows.
+    Instead rows are bucketed by a hash prefix (about sqrt(n) buckets, at most
+    16^4), the small (stratum, bucket) count table gives each bucket's offset,
+    and whole buckets are taken or left. Only the boundary bucket of each
+    stratum goes on: it is bucketed again by the next hash digits while it is
+    large, and finally ranked row by row. Broadcast tables stay at most
+    (strata x 16^4) rows and the ranked rows at most a million per stratum,
+    whatever the input size.
 
 Warm holdout
     A drawn row stays held out only if its movie and its user both occur among
@@ -36,15 +39,15 @@ from starfit.functions.ratings import IDENTITY, draw_hash
 from starfit.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-MAX_PREFIX = 8
+MAX_PREFIX = 4
 
 
 def bucket_prefix(n: int) -> int:
-    """Hex digits of the hash prefix that buckets ``n`` rows into about sqrt(n) buckets.
+    """Hex digits of the first-level hash prefix: about sqrt(n) buckets, at most 16^4.
 
     That balances the two small pieces of the draw: the (stratum, bucket)
-    count table that is broadcast, and the one boundary bucket per stratum
-    that is ranked row by row. At 10^12 rows both stay near 10^6 rows.
+    count table that is broadcast, and the boundary bucket per stratum that
+    is refined or ranked row by row.
     """
     if n <= 1:
         return 1
@@ -101,37 +104,65 @@ def holdout_size(n: str, p: float) -> Column:
     return F.expr(f"(`{n}` * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
 
 
+def _bucket_plan(rows: DataFrame, stratum: str, digit: F.Column, need: F.Column) -> DataFrame:
+    """Per (stratum, bucket): row count and how many of its rows are still to be drawn.
+
+    ``need`` is the number of rows to draw from all of ``rows`` of the stratum;
+    buckets are taken in hash order, so a bucket's share is ``need`` minus the
+    rows of the buckets before it. At most (strata x 16^digits) rows.
+    """
+    counts = rows.groupBy(stratum, digit.alias("_bucket"), need.alias("_stratum_need")).agg(
+        F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return materialize(
+        counts.select(stratum, "_bucket", "_cnt",
+                      (F.col("_stratum_need")
+                       - F.coalesce(F.sum("_cnt").over(before), F.lit(0))).alias("_need")),
+        "draw-plan")
+
+
 def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum",
-                    prefix: int = 4) -> DataFrame:
+                    prefix: int = 4, max_ranked: int = 1_000_000) -> DataFrame:
     """Add boolean ``drawn``: exactly ceil(p*n) rows of each stratum, by seeded hash order.
 
     ``df`` must hold the identity columns and ``stratum``; it is read more than
-    once, so pass a materialized (or cheaply re-read) frame.
+    once, so pass a materialized (or cheaply re-read) frame. The first level
+    buckets rows by ``prefix`` hex digits of the hash; while a stratum's
+    boundary bucket still holds more than ``max_ranked`` rows, only that
+    bucket is split again by the next four digits. Every level broadcasts a
+    table of at most (strata x 16^4) rows, and the final row-by-row ranking
+    covers at most ``max_ranked`` rows per stratum.
     """
-    keyed = df.withColumn("_h", draw_hash(seed)).withColumn("_bucket", F.substring("_h", 1, prefix))
-    counts = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(stratum)
-    # At most (strata x 16^prefix) rows, a bound fixed by construction, so it
-    # is safe to broadcast whatever the input size.
-    # Stored once: both branches below read it, and each would otherwise
-    # re-run the count aggregation under its own pushed-down filter.
-    plan = materialize(
-        counts
-        .withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
-        .withColumn("_n", F.sum("_cnt").over(whole))
-        .withColumn("_take", holdout_size("_n", p))
-        .select(stratum, "_bucket", "_cnt", (F.col("_take") - F.col("_before")).alias("_need")),
-        "draw-plan")
-    planned = keyed.join(F.broadcast(plan), [stratum, "_bucket"])
-    boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
-    whole_buckets = planned.where(~boundary).withColumn("drawn", F.col("_need") >= F.col("_cnt"))
-    order = Window.partitionBy(stratum, "_bucket").orderBy("_h", *IDENTITY)
-    edge = (planned.where(boundary)
-            .withColumn("drawn", F.row_number().over(order) <= F.col("_need")))
-    out_cols = [c for c in df.columns] + ["drawn"]
-    return whole_buckets.select(*out_cols).unionByName(edge.select(*out_cols))
+    out_cols = list(df.columns) + ["drawn"]
+    keyed = df.withColumn("_h", draw_hash(seed))
+    totals = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per stratum (at most five).
+    sizes = totals.select(stratum, holdout_size("_n", p).alias("_take"))
+    pending = keyed.join(F.broadcast(sizes), stratum).withColumnRenamed("_take", "_need")
+    decided = []
+    start, width = 1, max(1, min(int(prefix), 4))
+    while True:
+        digit = F.substring("_h", start, width)
+        plan = _bucket_plan(pending, stratum, digit, F.col("_need"))
+        planned = (pending.drop("_need").withColumn("_bucket", digit)
+                   .join(F.broadcast(plan), [stratum, "_bucket"]))
+        boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
+        decided.append(planned.where(~boundary)
+                       .withColumn("drawn", F.col("_need") >= F.col("_cnt")).select(*out_cols))
+        largest = plan.where(boundary).agg(F.max("_cnt")).first()[0]
+        pending = planned.where(boundary).select(*df.columns, "_h", "_need")
+        start += width
+        if largest is None or largest <= max_ranked or start + 4 > 33:
+            break
+        pending = materialize(pending, "draw-boundary")
+        width = 4
+    order = Window.partitionBy(stratum).orderBy("_h", *IDENTITY)
+    ranked = pending.withColumn("drawn", F.row_number().over(order) <= F.col("_need"))
+    out = ranked.select(*out_cols)
+    for part in decided:
+        out = part.unionByName(out)
+    return out
 
 
 def warm_flag(drawn_df: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ Every sweep evaluates the whole grid (0 to 10 by 0.25) in one Spark plan; see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY, draw_hash
 from starfit.operators.evaluate import best_lambda as best_of, lambda_grid, sweep_item, sweep_item_user
-from starfit.operators.split import quartile_breaks, stratum_of
+from starfit.operators.split import breaks_and_count, stratum_of
 from starfit.plans import common
 from starfit.plans.oracle_sql import SPLIT_CTES, grid_cte
 from starfit.session import materialize
@@ -190,27 +192,34 @@ UNION ALL SELECT 'final', lam, rmse FROM final_curve
 """
 
 
+#: Rows per hash bucket when dealing folds: each bucket is ranked inside one task.
+FOLD_BUCKET_ROWS = 100_000
+
+
 def deal_folds(dev: DataFrame, k: int, seed: int) -> DataFrame:
     """Add ``fold`` (0..k-1): rows dealt round-robin in seeded hash order within
     each rating quartile stratum, so fold sizes in a stratum differ by at most one.
 
     A row's position in its stratum is its hash bucket's offset plus its rank
-    inside the bucket, so no window ever spans a whole stratum.
+    inside the bucket. Buckets are sized to about ``FOLD_BUCKET_ROWS`` rows, so
+    no window spans more than one bucket, and the offsets join on the same
+    (stratum, bucket) keys as the window, reusing its partitioning.
     """
-    base = materialize(dev.select(*IDENTITY))
-    breaks = quartile_breaks(base)
+    base = materialize(dev.select(*IDENTITY), "cv-dev")
+    breaks, n = breaks_and_count(base)
+    prefix = max(1, min(8, math.ceil(math.log(max(n / FOLD_BUCKET_ROWS, 1.0), 16)) or 1))
     keyed = (base.withColumn("stratum", stratum_of(breaks))
              .withColumn("_h", draw_hash(seed))
-             .withColumn("_bucket", F.substring("_h", 1, 4)))
+             .withColumn("_bucket", F.substring("_h", 1, prefix)))
     counts = keyed.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select("stratum", "_bucket",
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy("stratum", "_bucket").orderBy("_h", *IDENTITY)
-    # (strata x 65536) offsets at most: a bound fixed by construction.
-    return (keyed.join(F.broadcast(offsets), ["stratum", "_bucket"])
-            .withColumn("_pos", F.col("_offset") + F.row_number().over(inner) - 1)
+    ranked = keyed.withColumn("_rank", F.row_number().over(inner))
+    return (ranked.join(offsets, ["stratum", "_bucket"])
+            .withColumn("_pos", F.col("_offset") + F.col("_rank") - 1)
             .select(*IDENTITY, "stratum", (F.col("_pos") % F.lit(k)).cast("int").alias("fold")))
 
 

@@ -48,7 +48,16 @@ def test_holdout_size_is_exact_decimal():
 def test_bucket_prefix_grows_with_input():
     assert bucket_prefix(1) == 1
     assert bucket_prefix(500_000) == 3
-    assert bucket_prefix(10 ** 12) == 5
+    assert bucket_prefix(10 ** 12) == 4
+
+
+def test_refining_the_boundary_gives_the_same_draw(valid):
+    breaks = quartile_breaks(valid)
+    strat = valid.withColumn("stratum", stratum_of(breaks))
+    plain = stratified_draw(strat, 0.1, 1, prefix=3).where("drawn").select(*IDENTITY)
+    refined = stratified_draw(strat, 0.1, 1, prefix=1, max_ranked=5).where("drawn").select(*IDENTITY)
+    assert plain.count() == refined.count()
+    assert plain.exceptAll(refined).count() == 0
 
 
 def test_validation_keys_occur_in_dev(valid):
