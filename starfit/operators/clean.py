@@ -16,6 +16,11 @@ from starfit.functions.ratings import IDENTITY, is_valid, on_scale, seconds_betw
 DAY_SECONDS = 86_400
 
 
+def arrived_late(rated_at: str = "rated_at", ingested_at: str = "ingested_at") -> F.Column:
+    """True when the row arrived more than a day after it was made (exact, sub-second safe)."""
+    return F.col(ingested_at) > F.col(rated_at) + F.expr(f"INTERVAL {DAY_SECONDS} SECONDS")
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Valid ratings with exact repeats collapsed.
 
@@ -50,8 +55,7 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.col("rating").isNull().cast("long").alias("null_rating"),
         (F.col("rating").isNotNull() & ~on_scale()).cast("long").alias("off_scale"),
         F.col("rated_at").isNull().cast("long").alias("null_rated_at"),
-        F.coalesce(seconds_between("rated_at", "ingested_at") > DAY_SECONDS,
-                   F.lit(False)).cast("long").alias("late"),
+        F.coalesce(arrived_late(), F.lit(False)).cast("long").alias("late"),
     )
     row_kinds = ["null_rating", "off_scale", "null_rated_at", "late"]
     stack = ", ".join(f"'{k}', `{k}`" for k in row_kinds)
@@ -83,13 +87,15 @@ def late_arrivals_by_day(ratings: DataFrame) -> DataFrame:
     """Per calendar day of arrival: rows, untimed, late, greatest delay and early rows."""
     delay = seconds_between("rated_at", "ingested_at")
     return (ratings
-            .select(F.to_date("ingested_at").alias("day"), "rated_at", delay.alias("delay"))
+            .select(F.to_date("ingested_at").alias("day"), "rated_at", delay.alias("delay"),
+                    F.coalesce(arrived_late(), F.lit(False)).alias("is_late"),
+                    F.coalesce(F.col("rated_at") > F.col("ingested_at"), F.lit(False)).alias("is_early"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("rated_at").isNull()).alias("untimed"),
-                 F.count_if(F.col("delay") > DAY_SECONDS).alias("late"),
+                 F.count_if("is_late").alias("late"),
                  F.max("delay").alias("max_delay_s"),
-                 F.count_if(F.col("delay") < 0).alias("early")))
+                 F.count_if("is_early").alias("early")))
 
 
 def latest_rating_per_pair(valid: DataFrame) -> DataFrame:

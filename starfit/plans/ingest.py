@@ -63,7 +63,7 @@ k AS (
       SELECT count(*) AS c FROM ratings
       GROUP BY user_id, movie_id, rating, rated_at, ingested_at)
   UNION ALL SELECT 'late', count(*) FILTER (
-      WHERE date_diff('second', rated_at, ingested_at) > 86400) FROM ratings
+      WHERE ingested_at > rated_at + INTERVAL 86400 SECOND) FROM ratings
   UNION ALL SELECT 're_rating', coalesce(sum(c - 1), 0) FROM (
       SELECT count(*) AS c FROM (
           SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
@@ -85,7 +85,7 @@ def late_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_RATINGS_REPORT_SQL = """
 SELECT CAST(ingested_at AS DATE) AS day, count(*) AS rows,
        count(*) FILTER (WHERE rated_at IS NULL) AS untimed,
-       count(*) FILTER (WHERE date_diff('second', rated_at, ingested_at) > 86400) AS late,
+       count(*) FILTER (WHERE ingested_at > rated_at + INTERVAL 86400 SECOND) AS late,
        max(date_diff('second', rated_at, ingested_at)) AS max_delay_s,
        count(*) FILTER (WHERE rated_at > ingested_at) AS early
 FROM ratings GROUP BY 1
