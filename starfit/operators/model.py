@@ -6,7 +6,7 @@
     pred = mu + b_i + b_u
 
 Movie effects are fitted first and held fixed while user effects are fitted;
-mu is not penalized. This one-pass form is what the rating project reports,
+mu is not penalized. This one-pass form is the model every report here uses,
 and it is not the joint least-squares answer (see ``joint.py``).
 
 A movie's residual sum is computed as ``sum(rating) - n * mu``. Sums of

@@ -1,6 +1,6 @@
 """Report tables: rankings, histograms and shrinkage.
 
-Plots in the rating project are re-expressed as the tables behind them.
+Each report is the table behind a plot: rankings, histograms, shrinkage.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Jobs over zipped exports, and the project's whole run from archives to results.
+"""Jobs over zipped exports, and the whole analysis run from archives to results.
 
 An export archive holds ``ratings.dat`` and usually ``movies.dat`` in the
 ``::``-delimited layouts. Archives are opened on the executors (one task per

@@ -21,7 +21,7 @@ from starfit.sources import sinks, tables
 
 #: Penalty of the final movie-plus-user model chosen on train and test.
 TUNED_LAMBDA = 4.75
-#: Penalty of the production model (the project's final choice).
+#: Penalty of the production model (the final tuned choice).
 PRODUCTION_LAMBDA = 5.5
 
 

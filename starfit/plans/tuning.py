@@ -157,7 +157,7 @@ def comparison_table(parts: common.Splits) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The project's results table: method, lam, rmse for six models."""
+    """The model table: method, lam, rmse for six models, simplest first."""
     return comparison_table(common.splits(spark, data_dir))
 
 

@@ -3,7 +3,7 @@
 Ratings arrive over time. Each distinct valid rating arrives with its first
 copy; in each arrival period (a day by default) every arriving rating is
 scored by the model as it stood at the end of the previous period, then
-added to the model. The online model is the project's baseline, updated from
+added to the model. The online model is the movie-plus-user baseline, updated from
 running sums:
 
     mu    = mean of all earlier ratings
