@@ -104,15 +104,22 @@ def holdout_size(n: str, p: float) -> Column:
     return F.expr(f"(`{n}` * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
 
 
-def _bucket_plan(rows: DataFrame, stratum: str, digit: F.Column, need: F.Column) -> DataFrame:
+def _bucket_plan(rows: DataFrame, stratum: str, digit: F.Column, p: float | None) -> DataFrame:
     """Per (stratum, bucket): row count and how many of its rows are still to be drawn.
 
-    ``need`` is the number of rows to draw from all of ``rows`` of the stratum;
-    buckets are taken in hash order, so a bucket's share is ``need`` minus the
-    rows of the buckets before it. At most (strata x 16^digits) rows.
+    Buckets are taken in hash order, so a bucket's share is the stratum's need
+    minus the rows of the buckets before it. On the first level the need is
+    ceil(p * n) from the stratum's total count (``p`` given); on deeper levels
+    it is the ``_need`` column the rows carry. At most (strata x 16^4) rows.
     """
-    counts = rows.groupBy(stratum, digit.alias("_bucket"), need.alias("_stratum_need")).agg(
-        F.count(F.lit(1)).alias("_cnt"))
+    if p is None:
+        counts = rows.groupBy(stratum, digit.alias("_bucket"), "_need").agg(
+            F.count(F.lit(1)).alias("_cnt")).withColumnRenamed("_need", "_stratum_need")
+    else:
+        whole = Window.partitionBy(stratum)
+        counts = (rows.groupBy(stratum, digit.alias("_bucket")).agg(F.count(F.lit(1)).alias("_cnt"))
+                  .withColumn("_n", F.sum("_cnt").over(whole))
+                  .withColumn("_stratum_need", holdout_size("_n", p)))
     before = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     return materialize(
@@ -135,16 +142,12 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
     covers at most ``max_ranked`` rows per stratum.
     """
     out_cols = list(df.columns) + ["drawn"]
-    keyed = df.withColumn("_h", draw_hash(seed))
-    totals = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per stratum (at most five).
-    sizes = totals.select(stratum, holdout_size("_n", p).alias("_take"))
-    pending = keyed.join(F.broadcast(sizes), stratum).withColumnRenamed("_take", "_need")
+    pending = df.withColumn("_h", draw_hash(seed))
     decided = []
-    start, width = 1, max(1, min(int(prefix), 4))
+    start, width, share = 1, max(1, min(int(prefix), 4)), p
     while True:
         digit = F.substring("_h", start, width)
-        plan = _bucket_plan(pending, stratum, digit, F.col("_need"))
+        plan = _bucket_plan(pending, stratum, digit, share)
         planned = (pending.drop("_need").withColumn("_bucket", digit)
                    .join(F.broadcast(plan), [stratum, "_bucket"]))
         boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
@@ -156,7 +159,7 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
         if largest is None or largest <= max_ranked or start + 4 > 33:
             break
         pending = materialize(pending, "draw-boundary")
-        width = 4
+        width, share = 4, None
     order = Window.partitionBy(stratum).orderBy("_h", *IDENTITY)
     ranked = pending.withColumn("drawn", F.row_number().over(order) <= F.col("_need"))
     out = ranked.select(*out_cols)
