@@ -118,27 +118,32 @@ def run_archive_ingest(stream: DataFrame, out_root: str) -> tuple[BatchSink, Bat
 def run_dedupe_ratings(stream: DataFrame, out_root: str) -> tuple[BatchSink, BatchSink]:
     """Forward each valid rating once into ``clean``; invalid rows to ``quarantine``.
 
-    Within a batch copies collapse to their earliest arrival; against earlier
-    batches an anti join on the identity drops replays, so the clean table
-    holds one row per identity with its first ``ingested_at``.
+    A streaming aggregation keyed by the rating identity keeps, in the state
+    store, the earliest arrival of the identity and the micro-batch time in
+    which it was first seen (``current_timestamp()`` is fixed per micro-batch
+    and restored when a batch is replayed). Each batch's update output holds
+    the identities that received rows; those first seen in this very batch
+    are forwarded, with the least ``ingested_at`` among their copies. Work per
+    batch is proportional to the batch, not to everything seen before.
     """
     clean = BatchSink(f"{out_root}/clean", CLEAN_ROWS)
     bad = BatchSink(f"{out_root}/quarantine", RAW_RATINGS)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if clean.committed(spark, batch_id):
-            return
-        seen = [p for p in clean.paths(spark)]
-        cand = (batch.where(is_valid()).groupBy(*IDENTITY)
-                .agg(F.min("ingested_at").alias("first_ingested_at")))
-        if seen:
-            prior = spark.read.schema(CLEAN_ROWS).parquet(*seen).select(*IDENTITY)
-            cand = cand.join(prior, IDENTITY, "left_anti")
-        bad.write(batch.where(~F.coalesce(is_valid(), F.lit(False))), batch_id)
-        clean.write(cand, batch_id)
-
-    _run(stream.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
+    seen = (stream.where(is_valid()).withColumn("_batch", F.current_timestamp())
+            .groupBy(*IDENTITY)
+            .agg(F.min("ingested_at").alias("first_ingested_at"),
+                 F.min("_batch").alias("_first_batch"),
+                 F.max("_batch").alias("_this_batch")))
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        clean.write(batch.where(F.col("_first_batch") == F.col("_this_batch"))
+                    .select(*IDENTITY, "first_ingested_at"), batch_id)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        bad.write(batch, batch_id)
+
+    invalid = stream.where(~F.coalesce(is_valid(), F.lit(False)))
+    _run(seen.writeStream.outputMode("update").foreachBatch(forward), f"{out_root}/_checkpoint")
+    _run(invalid.writeStream.foreachBatch(route), f"{out_root}/_checkpoint_quarantine")
     return clean, bad
 
 

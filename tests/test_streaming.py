@@ -30,6 +30,35 @@ def test_dedupe_stream(spark, sf0001, out_dir):
     assert again.count() == want.count()
 
 
+def test_dedupe_stream_over_several_batches(spark, out_dir):
+    import datetime as dt
+    import os
+    from starfit.streaming.jobs import run_dedupe_ratings, table_stream
+    schema = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, "
+              "ingested_at timestamp_ntz")
+    t0 = dt.datetime(2007, 5, 1)
+    # Made-up arrivals: a rating, its replay in the same batch and in a later
+    # batch, a second rating, and an off-scale row.
+    batches = [
+        [(1, 10, 4.0, t0, t0 + dt.timedelta(minutes=5)), (1, 10, 4.0, t0, t0 + dt.timedelta(minutes=1)),
+         (2, 10, 9.0, t0, t0)],
+        [(1, 10, 4.0, t0, t0 + dt.timedelta(days=3)), (3, 11, 2.5, t0, t0 + dt.timedelta(days=3))],
+    ]
+    landing = os.path.join(out_dir, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        folder = os.path.join(out_dir, f"stage-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        src = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        target = os.path.join(landing, f"ratings-{i}.parquet")
+        os.link(os.path.join(folder, src), target)
+        os.utime(target, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    clean, bad = run_dedupe_ratings(table_stream(spark, landing, "ratings", 1), os.path.join(out_dir, "run"))
+    got = sorted((r["user_id"], r["movie_id"], r["first_ingested_at"]) for r in clean.read(spark).collect())
+    assert got == [(1, 10, t0 + dt.timedelta(minutes=1)), (3, 11, t0 + dt.timedelta(days=3))]
+    assert bad.read(spark).count() == 1
+
+
 def test_movie_counts_stream(spark, sf0001, out_dir):
     got = streams.stream_movie_rating_counts(spark, sf0001, out_root=out_dir)
     want = summaries.movie_rating_counts(spark, sf0001)
