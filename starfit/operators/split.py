@@ -130,7 +130,8 @@ def _bucket_plan(rows: DataFrame, stratum: str, digit: F.Column, p: float | None
 
 
 def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum",
-                    prefix: int = 4, max_ranked: int = 1_000_000) -> DataFrame:
+                    prefix: int = 4, max_ranked: int = 1_000_000,
+                    rows: int | None = None) -> DataFrame:
     """Add boolean ``drawn``: exactly ceil(p*n) rows of each stratum, by seeded hash order.
 
     ``df`` must hold the identity columns and ``stratum``; it is read more than
@@ -139,7 +140,9 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
     boundary bucket still holds more than ``max_ranked`` rows, only that
     bucket is split again by the next four digits. Every level broadcasts a
     table of at most (strata x 16^4) rows, and the final row-by-row ranking
-    covers at most ``max_ranked`` rows per stratum.
+    covers at most ``max_ranked`` rows per stratum. With ``rows`` (the input's
+    row count) given, the size check of the boundary bucket is skipped when
+    even the whole input would fit in ``max_ranked``.
     """
     out_cols = list(df.columns) + ["drawn"]
     pending = df.withColumn("_h", draw_hash(seed))
@@ -153,7 +156,10 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
         boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
         decided.append(planned.where(~boundary)
                        .withColumn("drawn", F.col("_need") >= F.col("_cnt")).select(*out_cols))
-        largest = plan.where(boundary).agg(F.max("_cnt")).first()[0]
+        if rows is not None and rows <= max_ranked:
+            largest = None
+        else:
+            largest = plan.where(boundary).agg(F.max("_cnt")).first()[0]
         pending = planned.where(boundary).select(*df.columns, "_h", "_need")
         start += width
         if largest is None or largest <= max_ranked or start + 4 > 33:
@@ -201,7 +207,8 @@ def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_labe
     base = df.select(*IDENTITY)
     breaks, n = breaks_and_count(base)
     strat = base.withColumn("stratum", stratum_of(breaks))
-    drawn = warm_flag(materialize(stratified_draw(strat, p, seed, prefix=bucket_prefix(n)), "draw"))
+    drawn = warm_flag(materialize(
+        stratified_draw(strat, p, seed, prefix=bucket_prefix(n), rows=n), "draw"))
     split = (F.when(~F.col("drawn"), F.lit(kept_label))
              .when(F.col("warm"), F.lit(held_label))
              .otherwise(F.lit(cold_label)))
