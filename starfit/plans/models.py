@@ -407,3 +407,37 @@ def write_effects(spark: SparkSession, data_dir: str, out_root: str, lam: float
     if model.users is not None:
         tables["user_effects"] = model.users
     return sinks.write_group(tables, out_root, "effects")
+
+
+#: The release year at the end of a title, as in "Name (1995)" (outer spaces allowed).
+TITLE_YEAR = r"\((\d{4})\)\s*$"
+
+
+def movie_year_effects(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA) -> DataFrame:
+    """Per release year (from the title's trailing "(yyyy)"; null when absent or the
+    movie is not in the catalog): movies, train rows and the mean train residual
+    of the movie-plus-user model."""
+    parts = common.splits(spark, data_dir)
+    model = fit_baseline(parts.train, lam)
+    resid = model.predict(parts.train).withColumn("residual", F.col("rating") - F.col("pred"))
+    per_movie = (resid.groupBy("movie_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("residual").alias("r")))
+    year = F.regexp_extract("title", TITLE_YEAR, 1)
+    years = tables.movies(spark, data_dir, ["movie_id", "title"]).select(
+        "movie_id", F.when(year != "", year.cast("int")).alias("year"))
+    return (per_movie.join(years, "movie_id", "left")
+            .groupBy("year")
+            .agg(F.count(F.lit(1)).alias("movies"), F.sum("n").alias("n"),
+                 (F.sum("r") / F.sum("n")).alias("b_y")))
+
+
+MOVIE_YEAR_EFFECTS_SQL = SPLIT_CTES + "," + baseline_ctes("train", "4.75") + """,
+p AS (""" + predictions("train") + """),
+y AS (
+  SELECT movie_id,
+         CAST(nullif(regexp_extract(title, '\\((\\d{4})\\)\\s*$', 1), '') AS INTEGER) AS year
+  FROM movies
+)
+SELECT y.year, count(DISTINCT p.movie_id) AS movies, count(*) AS n, avg(rating - pred) AS b_y
+FROM p LEFT JOIN y USING (movie_id) GROUP BY y.year
+"""
