@@ -90,19 +90,20 @@ def prequential_errors(ratings: DataFrame, lam: float = 3.0, period: str = "day"
 
 MOVIE_STATE = "movie_id bigint, n bigint, s double"
 USER_STATE = "user_id bigint, n bigint, s double"
-SEEN_ROWS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
 
 def run_prequential_rmse(stream: DataFrame, out_root: str, lam: float = 3.0) -> DataFrame:
     """Score each micro-batch of arriving ratings with the state before it, then update.
 
-    State (movie sums, user residual sums) is a committed table version per
-    batch, and the identities already seen are an exactly-once batch sink, so
-    a replayed batch is skipped and a restart continues from the last commit.
+    Identities are tracked in the state store: a streaming aggregation keyed
+    by the rating identity records its earliest arrival and the micro-batch
+    in which it was first seen, so each rating enters the model once, at its
+    first arrival. Model state (movie sums, user residual sums) is a committed
+    table version per batch and the report an exactly-once sink, so a
+    replayed batch is skipped and a restart continues from the last commit.
     Returns one row per micro-batch (``period`` is the batch's first arrival).
     """
     lam = float(lam)
-    seen = BatchSink(f"{out_root}/seen", SEEN_ROWS)
     movies = VersionedTable(out_root, "movie_state")
     users = VersionedTable(out_root, "user_state")
     report = BatchSink(f"{out_root}/report", PERIOD_ROWS)
@@ -111,10 +112,8 @@ def run_prequential_rmse(stream: DataFrame, out_root: str, lam: float = 3.0) ->
         spark = batch.sparkSession
         if report.committed(spark, batch_id):
             return
-        prior_seen = seen.read(spark)
-        new = (batch.where(is_valid()).groupBy(*IDENTITY)
-               .agg(F.min("ingested_at").alias("arrived_at"))
-               .join(prior_seen, IDENTITY, "left_anti"))
+        new = (batch.where(F.col("_first_batch") == F.col("_this_batch"))
+               .select(*IDENTITY, "arrived_at"))
         m_state = movies.read(spark, MOVIE_STATE)
         u_state = users.read(spark, USER_STATE)
         g = m_state.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
@@ -144,14 +143,18 @@ def run_prequential_rmse(stream: DataFrame, out_root: str, lam: float = 3.0) ->
             "user_id", F.lit(1).cast("bigint").alias("n"), F.col("e").alias("s"))
         users.write(u_state.unionByName(u_new).groupBy("user_id")
                     .agg(F.sum("n").alias("n"), F.sum("s").alias("s")), batch_id)
-        seen.write(new.select(*IDENTITY), batch_id)
         scored_n = int(stats["scored"])
         out = [(stats["period"], int(stats["arrived"]), scored_n, float(stats["sse"]),
                 (float(stats["sse"]) / scored_n) ** 0.5 if scored_n else None,
                 cum_n, (cum_sse / cum_n) ** 0.5 if cum_n else None)]
         report.write(spark.createDataFrame(out, PERIOD_ROWS), batch_id)
 
-    query = (stream.writeStream.foreachBatch(process)
+    arrivals = (stream.where(is_valid()).withColumn("_batch", F.current_timestamp())
+                .groupBy(*IDENTITY)
+                .agg(F.min("ingested_at").alias("arrived_at"),
+                     F.min("_batch").alias("_first_batch"),
+                     F.max("_batch").alias("_this_batch")))
+    query = (arrivals.writeStream.outputMode("update").foreachBatch(process)
              .option("checkpointLocation", f"{out_root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
