@@ -51,6 +51,7 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     def edge(b):
         return F.lit(lo) + b * F.lit(width) / F.lit(bins)
 
+    # ``counts`` has at most ``bins`` rows.
     return (all_bins.join(F.broadcast(counts), "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))

@@ -151,6 +151,7 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
     while True:
         digit = F.substring("_h", start, width)
         plan = _bucket_plan(pending, stratum, digit, share)
+        # The plan has at most (strata x 16^4) rows, whatever the input size.
         planned = (pending.drop("_need").withColumn("_bucket", digit)
                    .join(F.broadcast(plan), [stratum, "_bucket"]))
         boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))

@@ -54,6 +54,7 @@ def prequential_errors(ratings: DataFrame, lam: float = 3.0, period: str = "day"
                                                                F.sum("rating").alias("s"))
     movie_prior = _prior(movie_periods, ["movie_id"], ["n", "s"])
     mu = F.when(F.col("prev_n") > 0, F.col("prev_s") / F.col("prev_n"))
+    # ``glob`` has one row per period (about 4,800 days over the data's span).
     scored = (arrivals
               .join(F.broadcast(glob.select("period", mu.alias("mu"))), "period")
               .join(movie_prior.select("movie_id", "period", F.col("prev_n").alias("n_i"),
