@@ -7,7 +7,7 @@ after a stop gives the very same labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY
@@ -96,17 +96,17 @@ def balance_report(labelled: DataFrame) -> DataFrame:
                 F.count_distinct("user_id").alias("users"),
                 F.count_distinct("movie_id").alias("movies"),
                 F.avg("rating").alias("mean_rating")))
-    total = labelled.count()
-    # Four labels: a fixed, tiny lookup.
+    # Four labels: a fixed, tiny lookup; the share's total is a sum over those
+    # four rows, not another pass over the data.
     labels = spark.createDataFrame([(s,) for s in SPLIT_LABELS], "split string")
+    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    total = F.sum(rows).over(Window.partitionBy(F.lit(1)))
     return (labels.join(F.broadcast(per), "split", "left")
-            .select("split",
-                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            .select("split", rows.alias("rows"),
                     F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
                     F.coalesce("movies", F.lit(0)).cast("bigint").alias("movies"),
                     "mean_rating",
-                    (F.coalesce("rows", F.lit(0)) / F.lit(total) if total
-                     else F.lit(None).cast("double")).alias("share")))
+                    F.when(total > 0, rows / total).alias("share")))
 
 
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starfit.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="starfit-tests", shuffle_partitions=4)
+    session = build_session("local[*]", app_name="starfit-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starfit-test-ckpt-"))
     yield session
