@@ -79,3 +79,39 @@ def test_running_item_effects_stream(spark, sf0001, out_dir, lam):
     model = fit_baseline(common.valid(spark, sf0001), lam, ("item",))
     want = model.items.select("movie_id", "n", "b_i")
     assert same_rows(got.toPandas(), want.toPandas()) is None
+
+
+def test_daily_counts_with_a_late_batch(spark, out_dir):
+    import datetime as dt
+    import os
+    from starfit.streaming.jobs import run_daily_movie_counts, table_stream
+    schema = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, "
+              "ingested_at timestamp_ntz")
+    day = dt.datetime(2006, 1, 1, 12)
+    # Made-up arrivals: two days of ratings, then a batch far in the future,
+    # then a rating for the first day that is now far behind the watermark,
+    # and one for a day still within the bound.
+    batches = [
+        [(1, 5, 4.0, day, day), (2, 5, 3.0, day, day), (3, 6, 5.0, day + dt.timedelta(days=1), day)],
+        [(4, 6, 2.0, day + dt.timedelta(days=200), day + dt.timedelta(days=200))],
+        [(5, 5, 1.0, day, day + dt.timedelta(days=201)),
+         (6, 6, 4.0, day + dt.timedelta(days=150), day + dt.timedelta(days=201))],
+    ]
+    landing = os.path.join(out_dir, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        folder = os.path.join(out_dir, f"stage-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        src = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        target = os.path.join(landing, f"ratings-{i}.parquet")
+        os.link(os.path.join(folder, src), target)
+        os.utime(target, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    got = {(r["movie_id"], str(r["day"])): r["n"] for r in
+           run_daily_movie_counts(table_stream(spark, landing, "ratings", 1),
+                                  os.path.join(out_dir, "run"), 90).collect()}
+    # Groups with no too-late row equal the batch count.
+    assert got[(6, "2006-01-02")] == 1
+    assert got[(6, "2006-07-20")] == 1
+    assert got[(6, "2006-05-31")] == 1
+    # The group with a too-late row may fall short by that row, never more.
+    assert got[(5, "2006-01-01")] in (2, 3)
