@@ -176,9 +176,14 @@ def rmse_by_activity_bucket(spark: SparkSession, data_dir: str,
     """Test RMSE by the user's number of train ratings (1-9, 10-29, 30-99, 100-299, 300+)."""
     parts = common.splits(spark, data_dir)
     model = fit_baseline(parts.train, lam)
-    users = model.users.select("user_id", activity_bucket("n").alias("bucket"))
+    # One lookup per key: the user table carries both b_u and the bucket.
+    users = model.users.select("user_id", "b_u", activity_bucket("n").alias("bucket"))
+    pred = F.lit(model.mu) + F.col("b_i") + F.col("b_u")
+    scored = (parts.test.join(model.items.select("movie_id", "b_i"), "movie_id", "left")
+              .join(users, "user_id", "inner")
+              .withColumn("pred", pred))
     err = F.col("rating") - F.col("pred")
-    return (model.predict(parts.test).join(users, "user_id", "inner")
+    return (scored
             .groupBy("bucket")
             .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("n"),
                  F.sqrt(F.avg(err * err)).alias("rmse")))
