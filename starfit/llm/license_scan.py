@@ -47,24 +47,23 @@ MIN_COVERAGE = 0.6
 
 
 def _pairs(rows: DataFrame, text: str) -> DataFrame:
-    """One row a word pair (``pair``, its words, ``at``), after a first row with ``at`` -1.
+    """One row for each word: its position ``at``, ``word``, and ``pair``, a hash of it and the next.
 
-    ``n_words`` counts the words. Lower-casing all of Unicode instead of A-Z
-    alone cannot make or break a match with the ASCII templates' phrases.
+    The last word has no pair, and a text without words gives one row without a
+    word. ``n_words`` counts the words. Lower-casing all of Unicode instead of
+    A-Z alone cannot make or break a match with the ASCII templates' phrases.
     """
-    split = rows.withColumn("w", F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, -1))
-    # Separators at either end leave an empty word there.
-    lead = F.when(F.col("w")[0] == "", 1).otherwise(0)
-    trail = F.when((F.size("w") > 1) & (F.element_at("w", -1) == ""), 1).otherwise(0)
-    split = split.withColumn("w", F.slice("w", lead + 1, F.size("w") - lead - trail))
-    pairs = F.when(F.size("w") > 1, F.transform(
-        F.sequence(F.lit(1), F.size("w") - 1),
-        lambda i: F.xxhash64(F.element_at("w", i), F.element_at("w", i + 1))))
-    return (split.withColumn("n_words", F.size("w").cast("long"))
-            .withColumn("pairs", F.concat(F.array(F.lit(0).cast("long")),
-                                          F.coalesce(pairs, F.array().cast("array<bigint>"))))
-            .select("*", F.posexplode("pairs").alias("at", "pair"))
-            .drop("pairs").withColumn("at", F.col("at") - 1))
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " ")
+    words = F.split(F.trim(plain), " ")
+    split = (rows.withColumn("w", F.when(F.trim(plain) != "", words).otherwise(F.array().cast("array<string>")))
+             .withColumn("n_words", F.size("w").cast("long"))
+             .withColumn("then", F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0)))))
+    kept = [c for c in split.columns if c not in ("w", "then", text)]
+    # Only the two words travel with a row, never the text or its word list.
+    return (split.select(*kept, F.posexplode_outer(F.arrays_zip("w", "then")).alias("at", "both"))
+            .select(*kept, "at", F.col("both.w").alias("word"),
+                    F.when(F.col("both.then").isNotNull(),
+                           F.xxhash64("both.w", "both.then")).alias("pair")))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -73,50 +72,43 @@ def _templates(spark: SparkSession) -> DataFrame:
                      F.lit(i < len(PHRASES)).alias("phrase"), F.lit(text).alias("text"))
             for i, (label, text) in enumerate(PHRASES + NOTICES)]
     table = spark.range(1).select(F.inline(F.array(*rows)))
-    pairs = _pairs(table, "text").select(
-        "template", "label", "phrase", "pair", F.col("at").alias("t_at"), F.col("n_words").alias("t_words"),
-        F.element_at("w", F.greatest("at", F.lit(0)) + 1).alias("t_word"))
-    # One marker row for all templates: every document matches it once.
-    return pairs.where((F.col("t_at") >= 0) | (F.col("template") == 0))
+    return _pairs(table, "text").where("pair is not null").select(
+        "template", "label", "phrase", "pair", F.col("at").alias("t_at"),
+        F.col("n_words").alias("t_words"), F.col("word").alias("t_word"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Find licence phrases and notices; one row for every row's ``doc_id`` (unique, not null).
+    """Find licence phrases and notices; one row for each ``doc_id``.
 
     ``n_base`` counts the places of full phrases, ``first_word`` and
     ``last_word`` are the first words of the first and last of them (null if
     none), ``base_labels`` their labels. ``labels`` adds those of notices, and
     ``score`` is the best coverage of any template. A null or empty text has no
-    words and no labels; other columns are ignored.
+    words and no labels; other columns are ignored, and exact repeats of a row
+    count once.
     """
     found = _pairs(docs.select("doc_id", "text"), "text")
-    votes = (found.join(F.broadcast(_templates(docs.sparkSession)), "pair")
-             # The marker meets the marker; of word pairs, the first word is compared too.
-             .where((F.col("t_at") == -1) & (F.col("at") == -1)
-                    | (F.col("t_at") >= 0) & (F.col("at") >= 0)
-                    & (F.element_at("w", F.greatest("at", F.lit(0)) + 1) == F.col("t_word")))
-             .select("doc_id", "n_words", "template", "label", "phrase", "t_words", "t_at",
-                     (F.col("at") - F.col("t_at")).alias("diagonal")))
-    marked = F.col("t_at") == -1
-    diagonals = (votes.repartition("doc_id")
-                 .groupBy("doc_id", "template", "diagonal", marked.alias("marker"))
-                 .agg(F.count("*").alias("votes"), F.first("n_words").alias("n_words"),
-                      F.first("label").alias("label"), F.first("phrase").alias("phrase"),
-                      F.first("t_words").alias("t_words")))
+    votes = (found.join(F.broadcast(_templates(docs.sparkSession)), "pair", "left")
+             .withColumn("template", F.when(F.col("word") == F.col("t_word"), F.col("template")))
+             # A text's first row stays without a vote too, so that every document is reported.
+             .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
+             .withColumn("diagonal", F.when(F.col("template").isNotNull(), F.col("at") - F.col("t_at"))))
+    carried = [F.first(c).alias(c) for c in ("n_words", "label", "phrase", "t_words")]
+    diagonals = (votes.groupBy("doc_id", "template", "diagonal")
+                 .agg(F.count_distinct("t_at").alias("votes"), *carried))
     # Neighbouring diagonals of a notice form one span.
-    along = W.partitionBy("doc_id", "template", "marker").orderBy("diagonal")
+    along = W.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT
     spans = (diagonals
              .withColumn("span", F.sum(F.when(F.col("phrase") | F.coalesce(apart, F.lit(False)), 1)
                                        .otherwise(0)).over(along))
-             .groupBy("doc_id", "template", "marker", "span")
-             .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
-                  F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                  F.first("phrase").alias("phrase"), F.first("t_words").alias("t_words")))
-    coverage = F.when(F.col("marker"), 0.0).otherwise(
+             .groupBy("doc_id", "template", "span")
+             .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), *carried))
+    coverage = F.when(F.col("template").isNull(), 0.0).otherwise(
         F.least(F.col("votes") / (F.col("t_words") - 1), F.lit(1.0)))
-    base = F.col("phrase") & ~F.col("marker") & (coverage == 1.0)
-    notice = ~F.col("phrase") & ~F.col("marker") & (coverage >= MIN_COVERAGE)
+    known = F.col("template").isNotNull()
+    base = known & F.col("phrase") & (coverage == 1.0)
+    notice = known & ~F.col("phrase") & (coverage >= MIN_COVERAGE)
 
     def names(which: F.Column) -> F.Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
