@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from starfit.functions.ratings import on_scale
 
-UNSIGNED = r"^[0-9]+$"
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+UNSIGNED = r"\A[0-9]+\z"
+DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

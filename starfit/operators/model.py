@@ -106,7 +106,7 @@ class BaselineModel:
                 raise ValueError("a mean-only model has no effect tables to take a session from")
             spark = parts[0].sparkSession
             parts.insert(0, spark.createDataFrame(
-                [("mean", None, int(self.rows), float(self.mu))],
+                [("mean", None, int(self.rows), None if self.mu is None else float(self.mu))],
                 "effect string, id bigint, n bigint, b double"))
         out = parts[0]
         for part in parts[1:]:

@@ -288,13 +288,21 @@ def _committed_appends(spark: SparkSession, store_root: str) -> list[str]:
     return out
 
 
+def batch_name(lines: DataFrame) -> str:
+    """A name for a batch of lines that follows from its rows, whatever their order."""
+    seen = lines.agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64(*lines.columns).cast("decimal(38,0)")).alias("total")).first()
+    return f"rating_lines-{seen['n']}-{int(seen['total'] or 0) % 2**64:016x}"
+
+
 def append_new_ratings(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                       batch_id: str = "rating_lines") -> DataFrame:
+                       batch_id: str | None = None) -> DataFrame:
     """Append the valid dropped lines whose rating is not yet stored; returns the rows
-    appended (one per new identity). A second run appends nothing."""
+    appended (one per new identity). A second run on the same lines appends nothing."""
     root = store_root or scratch_path(spark, "rating-store")
     base = tables.ratings(spark, data_dir, IDENTITY)
-    rows, fresh = append_batch(spark, root, base, tables.rating_lines(spark, data_dir), batch_id)
+    lines = tables.rating_lines(spark, data_dir)
+    rows, fresh = append_batch(spark, root, base, lines, batch_id or batch_name(lines))
     return rows if fresh else rows.limit(0)
 
 
@@ -310,8 +318,9 @@ def incremental_item_sums(spark: SparkSession, data_dir: str,
     """Per-movie count and rating sum after merging the dropped lines' new ratings
     into stored sums of the valid ratings.
 
-    The stored sums and the batch's new identities are committed together, so
-    applying the batch again (or after a stop) adds nothing twice.
+    Each batch's new identities are committed once, and the sums are those of the
+    first run plus all committed batches, so applying a batch again (or after a
+    stop) adds nothing twice.
     """
     root = store_root or scratch_path(spark, "item-sums")
     valid = common.valid(spark, data_dir)
@@ -319,12 +328,11 @@ def incremental_item_sums(spark: SparkSession, data_dir: str,
         lambda: valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                               F.sum("rating").alias("sum_rating")),
         root, "item_sums_base", spark)
-    merged_name = "item_sums_after_rating_lines"
-    if sinks.current_path(spark, root, merged_name) is None:
-        appended, _ = append_batch(spark, f"{root}/store", valid,
-                                   tables.rating_lines(spark, data_dir), "rating_lines")
-        sinks.write_table(ops.merge_item_sums(base_sums, appended), root, merged_name)
-    return sinks.read_table(spark, root, merged_name)
+    lines = tables.rating_lines(spark, data_dir)
+    append_batch(spark, f"{root}/store", valid, lines, batch_name(lines))
+    appended = spark.read.parquet(*_committed_appends(spark, f"{root}/store")).select(*IDENTITY)
+    sinks.write_table(ops.merge_item_sums(base_sums, appended), root, "item_sums")
+    return sinks.read_table(spark, root, "item_sums")
 
 
 INCREMENTAL_ITEM_SUMS_SQL = "WITH" + VALID_CTE + ", " + checked_lines_sql(

@@ -120,7 +120,7 @@ def final_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     final = materialize(sweep_item_user(parts.dev, parts.validation, grid))
     chosen = best_of(sweep_item_user(parts.train, parts.test, grid)).first()
     retuned = best_of(final).select(F.lit("retuned").alias("mode"), "lam", "rmse")
-    frozen_lam = None if chosen is None else float(chosen["lam"])
+    frozen_lam = None if chosen is None or chosen["lam"] is None else float(chosen["lam"])
     frozen = final.where(F.col("lam") == F.lit(frozen_lam)).select(
         F.lit("frozen").alias("mode"), "lam", "rmse")
     return retuned.unionByName(frozen)

@@ -41,14 +41,13 @@ def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the Parquet files of ``table`` landing in ``folder``.
 
-    Files named ``<table>.parquet`` (or ``<table>*.parquet`` drops) are picked up
-    in arrival order, each at most once.
+    ``<table>.parquet`` and later ``<table>*.parquet`` drops may each be one file or
+    a folder of part files; every file is picked up in arrival order, at most once.
     """
-    reader: DataStreamReader = (spark.readStream.schema(SCHEMAS[table])
-                                .option("pathGlobFilter", f"{table}*.parquet"))
+    reader: DataStreamReader = (spark.readStream.schema(SCHEMAS[table]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def event_time(ntz_col: str) -> F.Column:
