@@ -79,9 +79,10 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
                 ["doc_id", "start", "size", "key", "content"])
 
     cuts = rows.mapInArrow(pieces, _PIECES)
-    keys = (cuts.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"),
+    # Written first, so that Spark can split a frequent key in the join that follows.
+    keys = materialize(cuts.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"),
                                     F.max("content").alias("high"))
-            .where("n > 1").selectExpr("key", "low <> high as mixed"))
+            .where("n > 1").selectExpr("key", "low <> high as mixed"), "shared-keys")
     shared = materialize(cuts.join(keys, "key"), "shared-pieces")
     firsts = materialize(shared.groupBy("content").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.first("size").alias("size"),
@@ -113,7 +114,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
             yield _covered(block, window, within, index)
 
     inner = dealt.mapInArrow(indexed, "content long, inner array<struct<low:int,high:int>>")
-    known = firsts.select("content", "first").join(inner, "content", "left")
+    known = materialize(firsts.select("content", "first").join(inner, "content", "left"), "known-pieces")
     later = (F.col("doc_id") > F.col("first.doc_id"))
     if within:
         later |= (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") > F.col("first.start"))
