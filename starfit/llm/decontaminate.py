@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from starfit.llm.texts import U64, batch_bytes, documents, id_and_text, slices, word_hashes
 
 #: Hashed word features, latent directions, and passes over the documents that sharpen them.
-FEATURES, RANK, PASSES = 4096, 48, 2
+FEATURES, RANK, PASSES = 4096, 96, 2
 #: Words in a passage, and words from one searched passage to the next.
 PASSAGE, STEP = 24, 6
 #: The least cosine of a candidate.
-COSINE = 0.6
+COSINE = 0.5
 #: The share of an item's words that must recur in order; less will do if its closing words recur too.
 COPIED, PARAPHRASED = 0.75, 0.55
 CLOSING_WORDS = 6
@@ -74,7 +74,7 @@ def _passages(first: np.ndarray) -> np.ndarray:
 
 
 def latent_directions(rows: DataFrame) -> np.ndarray:
-    """FEATURES x RANK: each hashed word's weight times its place in the latent space."""
+    """FEATURES x RANK: each hashed word's weight times its place in the latent space, all directions alike."""
     def count(total: np.ndarray, feature: np.ndarray, first: np.ndarray) -> None:
         seen = np.unique(_passages(first) * FEATURES + feature) % FEATURES
         total[:, 0] += np.bincount(seen, minlength=FEATURES)
@@ -83,19 +83,23 @@ def latent_directions(rows: DataFrame) -> np.ndarray:
     weight = np.log((found.max() + 1) / (found + 1)) + 0.1
     space = np.random.default_rng(11).normal(size=(FEATURES, RANK))
     for _ in range(PASSES):
-        table = weight[:, None] * space
+        table = (weight[:, None] * space).T.astype(np.float32)
 
         def project(total: np.ndarray, feature: np.ndarray, first: np.ndarray, table: np.ndarray = table) -> None:
             if len(feature) == 0:
                 return
             passage = _passages(first)
             begin = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-            image = np.add.reduceat(table[feature], begin, axis=0)[passage]
+            # The passages' numbers without gaps, and one direction at a time, which stays in the cache.
+            passage = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(feature))))
             for i in range(RANK):
-                total[:, i] += np.bincount(feature, image[:, i] * weight[feature], minlength=FEATURES)
+                image = np.add.reduceat(table[i][feature], begin)
+                total[:, i] += np.bincount(feature, image[passage], minlength=FEATURES) * weight
 
-        space = np.linalg.qr(_summed(rows, RANK, project))[0]
-    return weight[:, None] * space
+        space, power, _ = np.linalg.svd(_summed(rows, RANK, project), full_matrices=False)
+    # Directions that most passages share (a language, say) would make all of them alike; weigh all the same.
+    scale = np.where(power > 1e-9 * power.max(), 1 / np.sqrt(np.maximum(power, 1e-300)), 0)
+    return weight[:, None] * space * scale
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -115,13 +119,36 @@ def _vectors(table: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.nd
     """Unit vectors of the word ranges."""
     sums = np.zeros((len(hashes) + 1, RANK))
     np.cumsum(table[(hashes % U64(FEATURES)).astype(np.int64)], axis=0, out=sums[1:])
-    out = sums[high] - sums[low]
-    return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-
-
-def _starts(length: int, step: int) -> list[int]:
+    return _unit(sums[high] - sums[low])
+
+
+def _windows(table: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, first word, unit vector) of a passage at every STEP words of each text, cut off at its end."""
+    size = np.diff(first)
+    blocks = -(-size // STEP)
+    end = np.cumsum(blocks)
+    text = np.repeat(np.arange(len(size)), blocks)
+    block = np.arange(len(text))
+    start = (block - (end - blocks)[text]) * STEP
+    sums = np.zeros((RANK, len(text) + 1))
+    feature = (hashes % U64(FEATURES)).astype(np.int64)
+    for i in range(RANK if len(text) else 0):
+        np.cumsum(np.add.reduceat(table[:, i].astype(np.float32)[feature], first[text] + start),
+                  dtype=np.float64, out=sums[i, 1:])
+    # A last passage may be short, but no text ends with one that another holds in full.
+    used = np.flatnonzero((start == 0) | (start + PASSAGE < size[text] + STEP))
+    text, start = text[used], start[used]
+    out = sums[:, np.minimum(used + PASSAGE // STEP, end[text])] - sums[:, used]
+    return text, first[text] + start, _unit(out.T)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
+def _starts(length: int) -> list[int]:
     last = max(length - PASSAGE, 0)
-    return [*range(0, last, step), last] if length else []
+    return [*range(0, last, PASSAGE), last] if length else []
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -140,18 +167,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         words = np.array([w for _, item in items for w in item], dtype=U64)
         begin = np.cumsum([0] + [len(item) for _, item in items])
         pieces = [(i, begin[i] + s, min(begin[i] + s + PASSAGE, begin[i + 1]))
-                  for i, (_, item) in enumerate(items) for s in _starts(len(item), PASSAGE)]
+                  for i, (_, item) in enumerate(items) for s in _starts(len(item))]
         of, low, high = np.array(pieces).T
         targets = _vectors(table, words, low, high)
+        distinct = [set(item) for _, item in items]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, max_bytes=1 << 19):
                 hashes, first = _features(part)
-                starts = [(d, first[d] + s) for d in range(len(part)) for s in _starts(first[d + 1] - first[d], STEP)]
-                if not starts:
+                text, start, vectors = _windows(table, hashes, first)
+                if not len(text):
                     continue
-                text, start = np.array(starts).T
-                vectors = _vectors(table, hashes, start, np.minimum(start + PASSAGE, first[text + 1]))
                 near = [np.argwhere(vectors[i:i + 4096] @ targets.T >= COSINE) + [i, 0]
                         for i in range(0, len(vectors), 4096)]
                 near = np.concatenate(near)
@@ -162,6 +188,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     if best.get((d, i), 0) >= COPIED:
                         continue
                     around = hashes[max(first[d], s - len(item)):min(first[d + 1], s + PASSAGE + len(item))].tolist()
+                    # Words that are missing altogether bound the subsequence from above.
+                    if len(item) - len(distinct[i].difference(around)) < PARAPHRASED * len(item):
+                        continue
                     share = common_subsequence(item, around) / len(item)
                     end = item[-CLOSING_WORDS:]
                     if share >= COPIED or share >= PARAPHRASED and any(
