@@ -186,14 +186,15 @@ DAILY_ROWS = "movie_id bigint, day date, n bigint, sum_rating double, batch_id b
 def run_daily_movie_counts(stream: DataFrame, out_root: str, max_delay_days: int = 90) -> DataFrame:
     """Ratings per movie per day of rating, accepting ratings up to ``max_delay_days`` late.
 
-    The watermark trails the greatest rating time seen by ``max_delay_days``;
+    The watermark trails the greatest rating time seen by ``max_delay_days`` and
+    a second, so that a rating exactly that late still counts (times are whole seconds);
     state for older days is dropped, and rows older than the watermark are
     ignored. Updated groups are appended after each batch; the latest row per
     group is its current count.
     """
     valid = (stream.where(is_valid())
              .withColumn("event_ts", event_time("rated_at"))
-             .withWatermark("event_ts", f"{int(max_delay_days)} days")
+             .withWatermark("event_ts", f"{int(max_delay_days)} days 1 second")
              .dropDuplicates([*IDENTITY, "event_ts"]))
     daily = (valid.groupBy("movie_id", F.window("event_ts", "1 day"),
                            F.to_date("rated_at").alias("day"))

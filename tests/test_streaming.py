@@ -90,12 +90,13 @@ def test_daily_counts_with_a_late_batch(spark, out_dir):
     day = dt.datetime(2006, 1, 1, 12)
     # Made-up arrivals: two days of ratings, then a batch far in the future,
     # then a rating for the first day that is now far behind the watermark,
-    # and one for a day still within the bound.
+    # one for a day still within the bound, and one that is exactly 90 days behind.
     batches = [
         [(1, 5, 4.0, day, day), (2, 5, 3.0, day, day), (3, 6, 5.0, day + dt.timedelta(days=1), day)],
         [(4, 6, 2.0, day + dt.timedelta(days=200), day + dt.timedelta(days=200))],
         [(5, 5, 1.0, day, day + dt.timedelta(days=201)),
-         (6, 6, 4.0, day + dt.timedelta(days=150), day + dt.timedelta(days=201))],
+         (6, 6, 4.0, day + dt.timedelta(days=150), day + dt.timedelta(days=201)),
+         (7, 7, 3.0, day + dt.timedelta(days=110), day + dt.timedelta(days=201))],
     ]
     landing = os.path.join(out_dir, "landing")
     os.makedirs(landing)
@@ -113,5 +114,6 @@ def test_daily_counts_with_a_late_batch(spark, out_dir):
     assert got[(6, "2006-01-02")] == 1
     assert got[(6, "2006-07-20")] == 1
     assert got[(6, "2006-05-31")] == 1
+    assert got[(7, "2006-04-21")] == 1
     # The group with a too-late row may fall short by that row, never more.
     assert got[(5, "2006-01-01")] in (2, 3)
