@@ -4,7 +4,9 @@ Every window of a text (100 bytes, say) is dealt by the smallest hash among the
 short grams inside it, so equal windows always meet under one key. Neighbouring
 windows with one key travel as a single piece. Pieces that are equal as a whole
 are settled by one grouped minimum; only different pieces under one key go to an
-index (a suffix array, an FM-index), which a shard builds over their contents.
+index (a suffix array, an FM-index), which a shard builds over their contents. A
+common line in ever new surroundings puts many different pieces under one key;
+these are dealt again by longer grams, so no index grows with the corpus.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ from starfit.session import materialize
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 #: Units that an index covers at once; the pieces under one key always stay together.
 BLOCK_UNITS = 200_000
+#: Units of different pieces that may stay under one key.
+KEY_UNITS = 20_000
 
 _PIECES = "doc_id long, start int, size int, key long, content long"
+_SPANS = "array<struct<low:int,high:int>>"
 
 
 def cut(values: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -78,52 +83,100 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
                  pa.array(size, pa.int32()), pa.array(key), pa.array(content)],
                 ["doc_id", "start", "size", "key", "content"])
 
-    cuts = rows.mapInArrow(pieces, _PIECES)
-    # Written first, so that Spark can split a frequent key in the join that follows.
-    keys = materialize(cuts.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                    F.max("content").alias("high"))
-            .where("n > 1").selectExpr("key", "low <> high as mixed"), "shared-keys")
-    shared = materialize(cuts.join(keys, "key"), "shared-pieces")
-    firsts = materialize(shared.groupBy("content").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.first("size").alias("size"),
-        F.first("key").alias("key"), F.first("mixed").alias("mixed")), "first-pieces")
-
-    # Contents of the pieces that differ under one key, read from their first places.
-    wanted = (firsts.where("mixed").groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "size", "key", "content"))
-                   .alias("wanted")))
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, np.ndarray]]:
+        """(doc_id, piece, its values) of the pieces listed beside each text."""
         for part in slices(batches):
             values, first = units(*batch_bytes(part.column("text")))
-            out = []
-            for i, (doc, asked) in enumerate(zip(part.column("doc_id").to_pylist(),
-                                                 part.column("wanted").to_pylist(), strict=True)):
+            for i, (doc, listed) in enumerate(zip(part.column("doc_id").to_pylist(),
+                                                  part.column("wanted").to_pylist(), strict=True)):
                 own = values[first[i]:first[i + 1]]
-                out += [(w["key"], w["content"], doc, w["start"],
-                         own[w["start"]:w["start"] + w["size"]].tobytes()) for w in asked]
+                for w in listed:
+                    yield doc, w, own[w["start"]:w["start"] + w["size"]]
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _chunks(asked(batches)):
+            out = [(w["key"], w["content"], doc, w["start"], own.tobytes()) for doc, w, own in some]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) for c in zip(*out, strict=True)], ["key", "content", "doc_id", "start", "units"])
 
-    dealt = (rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
-             .mapInArrow(contents, "key long, content long, doc_id long, start long, units binary")
-             .repartition("key").sortWithinPartitions("key"))
-
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_keys(batches):
             yield _covered(block, window, within, index)
 
-    inner = dealt.mapInArrow(indexed, "content long, inner array<struct<low:int,high:int>>")
-    known = materialize(firsts.select("content", "first").join(inner, "content", "left"), "known-pieces")
-    later = (F.col("doc_id") > F.col("first.doc_id"))
-    if within:
-        later |= (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") > F.col("first.start"))
-    whole = F.array(F.struct(F.lit(0).alias("low"), F.col("size").alias("high")))
-    return (shared.join(known, "content")
-            .select("doc_id", "start", F.explode(F.when(later, whole).otherwise(F.col("inner"))).alias("s"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct(
-                (F.col("start") + F.col("s.low")).alias("low"),
-                (F.col("start") + F.col("s.high")).alias("high"))).alias("spans")))
+    def smaller_pieces(longer: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in _chunks(asked(batches)):
+                first = np.cumsum([0, *(len(own) for _, _, own in some)])
+                text, start, size, key, content = cut(np.concatenate([own for _, _, own in some]), first,
+                                                      window, longer)
+                doc, owner, base = (np.array(c, dtype=np.int64)[text] for c in zip(
+                    *((doc, w["content"], w["start"]) for doc, w, _ in some), strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc), pa.array(base + start, pa.int32()), pa.array(size, pa.int32()), pa.array(key),
+                     pa.array(content), pa.array(owner), pa.array(base, pa.int32())],
+                    ["doc_id", "start", "size", "key", "content", "owner", "base"])
+        return run
+
+    def read(firsts: DataFrame) -> DataFrame:
+        """The texts that hold the first places of pieces, with the list of these."""
+        wanted = (firsts.groupBy(F.col("first.doc_id").alias("doc_id"))
+                  .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "size", "key", "content"))
+                       .alias("wanted")))
+        return rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+
+    def settled(cuts: DataFrame, owner: str, base: str, longer: list[int]) -> DataFrame:
+        """(owner, spans): the covered ranges of each owner of pieces, counted from ``base``."""
+        # Written first, so that Spark can split a frequent key in the join that follows.
+        keys = materialize(cuts.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"),
+                                        F.max("content").alias("high"))
+                .where("n > 1").selectExpr("key", "low <> high as mixed"), "shared-keys")
+        shared = materialize(cuts.join(keys, "key"), "shared-pieces")
+        firsts = materialize(shared.groupBy("content").agg(
+            F.min(F.struct("doc_id", "start")).alias("first"), F.first("size").alias("size"),
+            F.first("key").alias("key"), F.first("mixed").alias("mixed")), "first-pieces")
+
+        # Pieces that differ under one key are read from their first places and indexed.
+        # A key with too many of them is dealt again by longer grams; grams as long as
+        # the window leave only equal pieces under a key.
+        mixed = firsts.where("mixed")
+        large = materialize(mixed.groupBy("key").agg(F.sum("size").alias("units"))
+                            .where(F.col("units") > KEY_UNITS).select("key"), "large-keys")
+        again = bool(longer) and not large.isEmpty()
+        dealt = (read(mixed.join(large, "key", "left_anti") if again else mixed)
+                 .mapInArrow(contents, "key long, content long, doc_id long, start long, units binary")
+                 .repartition("key").sortWithinPartitions("key"))
+        inner = dealt.mapInArrow(indexed, f"content long, inner {_SPANS}")
+        if again:
+            parts = read(mixed.join(large, "key", "left_semi")).mapInArrow(
+                smaller_pieces(longer[0]), f"{_PIECES}, owner long, base int")
+            inner = inner.union(settled(parts, "owner", "base", longer[1:]))
+        known = materialize(firsts.select("content", "first").join(inner, "content", "left"), "known-pieces")
+        later = (F.col("doc_id") > F.col("first.doc_id"))
+        if within:
+            later |= (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") > F.col("first.start"))
+        whole = F.array(F.struct(F.lit(0).alias("low"), F.col("size").alias("high")))
+        at = F.col("start") - F.expr(base)
+        return (shared.join(known, "content")
+                .select(F.col(owner), at.alias("at"),
+                        F.explode(F.when(later, whole).otherwise(F.col("inner"))).alias("s"))
+                .groupBy(owner).agg(F.collect_set(F.struct(
+                    (F.col("at") + F.col("s.low")).alias("low"),
+                    (F.col("at") + F.col("s.high")).alias("high"))).alias("spans")))
+
+    return settled(rows.mapInArrow(pieces, _PIECES), "doc_id", "0", [(gram + window) // 2, window])
+
+
+def _chunks(pieces: Iterator[tuple[int, dict, np.ndarray]]) -> Iterator[list[tuple[int, dict, np.ndarray]]]:
+    """Lists of pieces with about ``BLOCK_UNITS`` units each."""
+    held, units = [], 0
+    for piece in pieces:
+        held.append(piece)
+        units += len(piece[2])
+        if units > BLOCK_UNITS:
+            yield held
+            held, units = [], 0
+    if held:
+        yield held
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:

@@ -8,7 +8,8 @@ import re
 import pytest
 
 from starfit.llm import (decontaminate, html_text, jaccard_join, license_scan, order_minhash,
-                         passage_dedup, quality, sampled_pieces, suffix_dedup, token_counts)
+                         passage_dedup, quality, repeats, sampled_pieces, suffix_dedup, token_counts)
+from starfit.llm.texts import byte_values
 
 SCHEMA = "doc_id long, text string, n_words string, spans string"
 MODEL = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
@@ -121,6 +122,34 @@ def test_repeated_passages(docs, texts, nothing):
     assert passage_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("line", [70, 90])
+def test_common_line_in_new_surroundings(spark, line):
+    """However many texts hold a line, each index stays small and the spans stay exact."""
+    rng = random.Random(line)
+    # Made-up texts around one line; some also share what follows it.
+    common, *tails = ("".join(rng.choices("abcdefgh ", k=k)) for k in (line, *[80] * 40))
+    made = {i: "".join(rng.choices("ijklmnop ", k=70)) + common + (
+        tails[i % 40] if i % 30 == 0 else "".join(rng.choices("qrstuvwx ", k=80))) for i in range(4000)}
+    too_large = spark.sparkContext.accumulator(0)
+
+    def index(parts, usable, order):
+        too_large.add(int(sum(map(len, parts)) > 250_000))
+        return suffix_dedup.earliest_by_suffix_array(parts, usable, order)
+
+    rows = spark.createDataFrame(list(made.items()), "doc_id long, text string").coalesce(4)
+    found = by_id(repeats.repeated_spans(rows, lambda starts, raw: (byte_values(raw), starts), 100, 50, True, index))
+    seen = set()
+    for i, text in made.items():
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                gone.update(range(at, at + 100))
+            seen.add(text[at:at + 100])
+        spans = repeats.merged(found[i]["spans"]) if i in found else []
+        assert {at for low, high in spans for at in range(low, high)} == gone
+    assert too_large.value == 0
+
+
 def test_licenses(docs, texts, nothing):
     got = by_id(license_scan.scan_licenses(docs))
     assert set(got) == set(texts)
