@@ -42,7 +42,13 @@ def size_class(n: int, percent: int = PERCENT) -> tuple[int, int]:
 
 
 def part_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a set, at least one of which it shares with every set that is alike enough."""
+    """Keys of a set, at least one of which it shares with every other set that is alike enough.
+
+    A set so small that one more or one less shingle makes it too different has
+    none: only an equal set could link with it, and equal sets count as one.
+    """
+    if len(found) * (100 - percent) < percent:
+        return np.zeros(0, dtype=np.int64)
     number, top = size_class(len(found), percent)
     keys = []
     for level, largest in ((number, top), (number + 1, (top + 1) * 100 // percent)):

@@ -87,6 +87,20 @@ def test_shared_part_is_certain():
             assert set(jaccard_join.part_keys(found)) & set(jaccard_join.part_keys(other))
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_short_texts_never_meet(percent):
+    """Sets that can link with no other set share no key; the next larger ones still meet."""
+    import numpy as np
+    rng = np.random.default_rng(4)
+    least = -(-percent // (100 - percent))
+    for size in range(1, least):
+        assert not any(len(jaccard_join.part_keys(rng.integers(0, 2**63, size).astype(np.uint64), percent))
+                       for _ in range(20))
+    for _ in range(200):
+        found = rng.integers(0, 2**63, least + 1).astype(np.uint64)
+        assert set(jaccard_join.part_keys(found, percent)) & set(jaccard_join.part_keys(found[1:], percent))
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(2)
     for _ in range(300):
