@@ -99,16 +99,19 @@ def _with_next(docs: DataFrame, parts: int) -> DataFrame:
 
     Adds ``part`` and ``place``; within a part, ``place`` gives the order, and the
     row behind a document is its successor (the very first one after the last).
-    Only the ids at the range bounds pass through the driver.
+    Only the ids at the range bounds pass through the driver. Rows without an id
+    lie in parts of their own, below zero.
     """
-    ids = docs.select("doc_id")
+    ids = docs.select("doc_id").where("doc_id is not null")
     bounds = sorted({int(b) for b in ids.approxQuantile(
         "doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)}) if parts > 1 else []
     firsts = sorted(r["first"] for r in ids.groupBy(_range_of(bounds).alias("part")).agg(
         F.min("doc_id").alias("first")).collect())
     # The first document of each range is copied into the range before it.
     into = {first: (i - 1) % len(firsts) for i, first in enumerate(firsts)}
-    own = docs.withColumn("part", _range_of(firsts)).withColumn("follows", F.lit(False))
+    apart = F.expr(f"cast(-1 - pmod(xxhash64(text), {parts}) as int)")
+    own = docs.withColumn("part", F.when(F.col("doc_id").isNull(), apart).otherwise(_range_of(firsts))).withColumn(
+        "follows", F.lit(False))
     if not firsts:
         return own
     copies = (docs.where(F.col("doc_id").isin(list(into)))
@@ -133,38 +136,44 @@ def edited_text(text: str, following: str) -> str:
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each document and an edited version of it, and compare.
 
-    ``docs`` needs doc_id (unique, not null) and text; other columns are
-    ignored. Null texts count as empty. The edit swaps the last half of a text
-    for the beginning of the next document by id. ``near_edited`` and
-    ``near_next`` are the likeness of a document's fingerprint to that of the
-    edited text and of the next document. A lone document is followed by itself.
+    ``docs`` needs doc_id and text; other columns are ignored. Null texts count
+    as empty. The edit swaps the last half of a text for the beginning of the
+    next document by id. ``near_edited`` and ``near_next`` are the likeness of a
+    document's fingerprint to that of the edited text and of the next document.
+    Every row gives one result: rows that share an id follow each other by text,
+    and a lone document or a row without an id is followed by itself.
     """
     rows = id_and_text(docs)
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = (_with_next(rows, min(4 * count, MAX_RANGES)).repartition(count, "part")
-             .sortWithinPartitions("part", "follows", "doc_id"))
+             .sortWithinPartitions("part", "follows", "doc_id", "text"))
+
+    def compared(doc: int | None, text: str, own: np.ndarray, following: str, sketch: np.ndarray) -> tuple:
+        changed = edited_text(text, following).encode()
+        edited = signature(changed)
+        return (doc, len(text), hashlib.sha256(changed).hexdigest(), own.astype(">u2").tobytes().hex(),
+                edited.astype(">u2").tobytes().hex(), likeness(own, edited), likeness(own, sketch))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the document whose successor comes next
         for piece in slices(batches):
             out = []
-            for part, doc, text in zip(piece.column("part").to_pylist(),
-                                       piece.column("doc_id").to_pylist(),
-                                       piece.column("text").to_pylist(), strict=True):
+            for part, follows, doc, text in zip(*(piece.column(c).to_pylist() for c in (
+                    "part", "follows", "doc_id", "text")), strict=True):
+                if follows and held is None:
+                    continue  # shares its id with the successor already used
                 sketch = signature(text.encode())
+                if doc is None:
+                    out.append(compared(doc, text, sketch, text, sketch))
+                    continue
                 if held is not None and held[0] == part:
-                    _, was, before, own = held
-                    changed = edited_text(before, text).encode()
-                    edited = signature(changed)
-                    out.append((was, len(before), hashlib.sha256(changed).hexdigest(),
-                                own.astype(">u2").tobytes().hex(),
-                                edited.astype(">u2").tobytes().hex(),
-                                likeness(own, edited), likeness(own, sketch)))
-                held = (part, doc, text, sketch)
+                    out.append(compared(*held[1:], text, sketch))
+                held = None if follows else (part, doc, text, sketch)
             if out:
+                ids, *others = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*out, strict=True)],
+                    [pa.array(ids, pa.int64()), *map(pa.array, others)],
                     names=["doc_id", "n_chars", "edited_sha256", "fingerprint",
                            "edited_fingerprint", "near_edited", "near_next"])
 

@@ -193,6 +193,18 @@ def test_fingerprints(docs, texts, nothing):
     assert order_minhash.fingerprint_edits(nothing).count() == 0
 
 
+def test_fingerprints_of_rows_without_or_with_shared_ids(spark):
+    rng = random.Random(6)
+    rows = [(i // 3, prose(rng, 9)) for i in range(60)]
+    apart = [(None, prose(rng, 9)), (None, prose(rng, 9)), (None, None)]
+    got = order_minhash.fingerprint_edits(spark.createDataFrame(rows + apart, "doc_id long, text string")).collect()
+    rows.sort(key=lambda r: (r[0], r[1].encode()))
+    pairs = [(i, t, after) for (i, t), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True)]
+    pairs += [(None, t or "", t or "") for _, t in apart]
+    assert sorted((str(r["doc_id"]), r["edited_sha256"]) for r in got) == sorted(
+        (str(i), hashlib.sha256(order_minhash.edited_text(t, after).encode()).hexdigest()) for i, t, after in pairs)
+
+
 def test_sampled_segmentations(docs, texts, nothing):
     got = by_id(sampled_pieces.sample_segmentations(docs, MODEL, 3))
     assert set(got) == set(texts) and all(r["decoded"] for r in got.values())
