@@ -175,23 +175,21 @@ def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum"
     return out
 
 
-def warm_flag(drawn_df: DataFrame) -> DataFrame:
-    """Add boolean ``warm`` to drawn rows: movie and user both occur among undrawn rows.
+def warm_rows(drawn_df: DataFrame) -> DataFrame:
+    """The drawn rows with boolean ``warm``: movie and user both occur among undrawn rows.
 
-    Undrawn rows get ``warm`` null. Per-key distinct tables keep the join at
-    one row per movie or user on the lookup side; adaptive execution
-    broadcasts them when small and splits a hot key's partition otherwise.
+    Per-key distinct tables keep the join at one row per movie or user on the
+    lookup side; adaptive execution broadcasts them when small and splits a
+    hot key's partition otherwise.
     """
     kept = drawn_df.where(~F.col("drawn"))
     movies = kept.select("movie_id").distinct().withColumn("_m", F.lit(True))
     users = kept.select("user_id").distinct().withColumn("_u", F.lit(True))
-    held = (drawn_df.where(F.col("drawn"))
+    return (drawn_df.where(F.col("drawn"))
             .join(movies, "movie_id", "left")
             .join(users, "user_id", "left")
             .withColumn("warm", F.coalesce(F.col("_m") & F.col("_u"), F.lit(False)))
             .drop("_m", "_u"))
-    return kept.withColumn("warm", F.lit(None).cast("boolean")).unionByName(
-        held.select(*kept.columns, "warm"))
 
 
 def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_label: str,
@@ -199,7 +197,9 @@ def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_labe
     """Stratify, draw and label one split of distinct ratings.
 
     ``df`` is read several times (quartiles, bucket counts, draw, key
-    lookups), so it should be a stored or materialized table.
+    lookups), so it should be a stored or materialized table. All rows are
+    written once, with the draw; after that only the drawn ones are, with
+    their labels. The result reads undrawn rows where they already lie.
 
     Output: identity columns, ``stratum``, ``split`` (``held_label`` for warm
     drawn rows, ``cold_label`` for drawn rows with an unseen movie or user,
@@ -208,12 +208,11 @@ def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_labe
     base = df.select(*IDENTITY)
     breaks, n = breaks_and_count(base)
     strat = base.withColumn("stratum", stratum_of(breaks))
-    drawn = warm_flag(materialize(
-        stratified_draw(strat, p, seed, prefix=bucket_prefix(n), rows=n), "draw"))
-    split = (F.when(~F.col("drawn"), F.lit(kept_label))
-             .when(F.col("warm"), F.lit(held_label))
-             .otherwise(F.lit(cold_label)))
-    return materialize(drawn.select(*IDENTITY, "stratum", split.alias("split")), "split")
+    drawn = materialize(stratified_draw(strat, p, seed, prefix=bucket_prefix(n), rows=n), "draw")
+    label = F.when(F.col("warm"), F.lit(held_label)).otherwise(F.lit(cold_label))
+    held = materialize(warm_rows(drawn).select(*IDENTITY, "stratum", label.alias("split")), "held")
+    kept = drawn.where(~F.col("drawn")).select(*IDENTITY, "stratum", F.lit(kept_label).alias("split"))
+    return kept.unionByName(held)
 
 
 def dev_validation_split(valid: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
@@ -241,13 +240,12 @@ def three_way_split(valid: DataFrame, p_validation: float = 0.1, p_test: float =
 
     The first split holds out validation (cold rows return to dev); the second
     splits dev into train and test (cold test rows are dropped). Output:
-    identity columns and ``split``; the result is stored partitioned by split.
+    identity columns and ``split``, read from the tables that the two draws
+    wrote. A filter on ``split`` reaches them, so that train alone is one scan.
     """
     first = dev_validation_split(materialize(valid.select(*IDENTITY), "valid"),
                                  p_validation, seeds[0])
     dev = first.where(F.col("split") == "dev").select(*IDENTITY)
     second = train_test_split(dev, p_test, seeds[1])
     validation = first.where(F.col("split") == "validation").select(*IDENTITY, "split")
-    # Stored by label: jobs that read only train or test skip the other folders.
-    return materialize(second.select(*IDENTITY, "split").unionByName(validation), "labelled",
-                       partition_by=["split"])
+    return second.select(*IDENTITY, "split").unionByName(validation)
