@@ -329,14 +329,14 @@ def matrix_factorization(spark: SparkSession, data_dir: str, lam: float = TUNED_
 
 
 def pca_of_residuals(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA,
-                     k: int = 3, iterations: int = 15) -> DataFrame:
+                     k: int = 3) -> DataFrame:
     """Leading principal axes of the user-by-movie train residual matrix: per component
     its singular value and every movie's loading (similar movies load alike)."""
     parts = common.splits(spark, data_dir)
     baseline = fit_baseline(parts.train, lam)
     resid = baseline.predict(parts.train).select(
         "user_id", "movie_id", (F.col("rating") - F.col("pred")).alias("residual"))
-    loadings, values = residual_components(resid, k, iterations)
+    loadings, values = residual_components(resid, k)
     singular = spark.createDataFrame([(c + 1, v) for c, v in enumerate(values)],
                                      "component int, singular_value double")
     # k rows: a bound set by the caller.

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from starfit.operators.factorization import factor_report, factorize_residuals, residual_components
-from starfit.operators.model import fit_baseline
+from starfit.operators.model import fit_baseline, residuals
+from starfit.plans import common
 
 
 def test_components_match_numpy_svd(spark):
@@ -18,7 +19,7 @@ def test_components_match_numpy_svd(spark):
     rows = [(u, m, float(planted[u, m] + 0.1 * rng.normal()))
             for u in range(users) for m in range(movies) if rng.random() < 0.6]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, residual double")
-    loadings, values = residual_components(df, k=2, iterations=60)
+    loadings, values = residual_components(df, k=2)
     dense = np.zeros((users, movies))
     for u, m, r in rows:
         dense[u, m] = r
@@ -32,6 +33,20 @@ def test_components_match_numpy_svd(spark):
         assert abs(abs(float(vec @ vt[c - 1])) - 1.0) < 1e-6
 
 
+def test_components_of_the_ratings_match_a_dense_matrix(spark, sf001):
+    """Residuals of real shape, whose singular values lie close together."""
+    valid = common.valid(spark, sf001)
+    resid = residuals(valid, fit_baseline(valid, 4.75)).select("user_id", "movie_id", "residual")
+    loadings, values = residual_components(resid, k=3)
+    pairs = resid.groupBy("user_id", "movie_id").agg({"residual": "avg"}).toPandas()
+    dense = pairs.pivot(index="user_id", columns="movie_id", values="avg(residual)").fillna(0.0)
+    _, s, vt = np.linalg.svd(dense.to_numpy(), full_matrices=False)
+    assert values == pytest.approx(list(s[:3]), rel=1e-4)
+    found = loadings.toPandas().pivot(index="movie_id", columns="component", values="loading").loc[dense.columns]
+    for c in range(3):
+        assert abs(found[c + 1].to_numpy() @ vt[c]) >= 0.9999
+
+
 def test_factors_improve_held_out_error(spark):
     rng = np.random.default_rng(5)
     users, movies = 60, 40
