@@ -105,7 +105,7 @@ def run_tables(parts: common.Splits, movies: DataFrame) -> dict[str, DataFrame]:
         "test": parts.part("test"),
         "validation": parts.part("validation"),
         "dropped": parts.part("dropped"),
-        "mean": spark.createDataFrame([(int(item_model.rows), float(item_model.mu))],
+        "mean": spark.createDataFrame([(item_model.rows, item_model.mu)],
                                       "rows bigint, mu double"),
         "item_effects": item_model.items.select("movie_id", F.col("n").cast("bigint"), "s", "b_i"),
         "user_effects": user_model.users.select("user_id", F.col("n").cast("bigint"), "b_u"),
@@ -138,20 +138,24 @@ def rating_analysis_run(spark: SparkSession, data_dir: str, out_root: str | None
     """The whole run from exported archives: read, clean, split, fit, tune, evaluate,
     store every table, and return the comparison of models.
 
-    A restart with the same ``out_root`` reuses the stored ratings and split
-    labels instead of recomputing them.
+    A restart with the same ``out_root`` reuses the stored ratings and split labels as long
+    as the archives are the same. Each set of archives has its own folder of such steps,
+    which lists them in ``sources``.
     """
     root = out_root or scratch_path(spark, "analysis")
     arch = tables.archives(spark, data_dir, ["archive_name", "exported_at", "content"])
-    stored = sinks.current_path(spark, root, "archive_ratings")
-    if stored is None:
-        ingest_archives_from(arch, root)
-    ratings = sinks.read_table(spark, root, "archive_ratings")
+    sources = materialize(arch.select("archive_name", "exported_at", F.xxhash64("content").alias("digest")), "sources")
+    seen = sources.agg(F.count("*"), F.bit_xor(F.xxhash64("archive_name", "exported_at", "digest"))).first()
+    steps = f"{root}/steps/{seen[0]}-{(seen[1] or 0) % 2**64:016x}"
+    sinks.write_once(lambda: sources, steps, "sources", spark)
+    if sinks.current_path(spark, steps, "archive_ratings") is None:
+        ingest_archives_from(arch, steps)
+    ratings = sinks.read_table(spark, steps, "archive_ratings")
     valid = ratings.select(*IDENTITY).distinct()
-    labelled = sinks.write_once(lambda: three_way_split(valid), root, "labelled_ratings", spark,
+    labelled = sinks.write_once(lambda: three_way_split(valid), steps, "labelled_ratings", spark,
                                 partition_by=["split"])
     parts = common.Splits(labelled.select(*IDENTITY, "split"))
-    movies = latest_catalog(sinks.read_table(spark, root, "archive_catalog"), arch)
+    movies = latest_catalog(sinks.read_table(spark, steps, "archive_catalog"), arch)
     results = run_tables(parts, movies.select("movie_id", "title"))
     names = ["mean", "item_effects", "user_effects", "tuning_curves", "top_items", "comparison"]
     sinks.write_group({name: results[name] for name in names}, root, "results")

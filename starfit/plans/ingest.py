@@ -17,7 +17,7 @@ from starfit.functions.ratings import IDENTITY
 from starfit.operators import clean as clean_ops
 from starfit.operators import ingest as ops
 from starfit.operators.model import fit_baseline
-from starfit.plans import common
+from starfit.plans import common, intake
 from starfit.plans.oracle_sql import SCALE_SQL, VALID_CTE, baseline_ctes
 from starfit.session import materialize, scratch_path
 from starfit.sources import sinks, tables
@@ -315,24 +315,25 @@ SELECT user_id, movie_id, rating, rated_at FROM ratings
 
 def incremental_item_sums(spark: SparkSession, data_dir: str,
                           store_root: str | None = None) -> DataFrame:
-    """Per-movie count and rating sum after merging the dropped lines' new ratings
-    into stored sums of the valid ratings.
+    """Per-movie count and rating sum over the valid ratings and the dropped lines.
 
-    Each batch's new identities are committed once, and the sums are those of the
-    first run plus all committed batches, so applying a batch again (or after a
-    stop) adds nothing twice.
+    The stored sums, the ratings they cover and the files these came from are committed
+    together. A later run reads only files that are new or changed, adds the ratings that
+    are not covered yet, and a file applied again (or after a stop) adds nothing twice.
     """
     root = store_root or scratch_path(spark, "item-sums")
-    valid = common.valid(spark, data_dir)
-    base_sums = sinks.write_once(
-        lambda: valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
-                                              F.sum("rating").alias("sum_rating")),
-        root, "item_sums_base", spark)
-    lines = tables.rating_lines(spark, data_dir)
-    append_batch(spark, f"{root}/store", valid, lines, batch_name(lines))
-    appended = spark.read.parquet(*_committed_appends(spark, f"{root}/store")).select(*IDENTITY)
-    sinks.write_table(ops.merge_item_sums(base_sums, appended), root, "item_sums")
-    return sinks.read_table(spark, root, "item_sums")
+    before = intake.last_commit(spark, root, "item_sums")
+    log, lines = tables.ratings(spark, data_dir), tables.rating_lines(spark, data_dir)
+    fresh = intake.fresh_files(intake.stored_files(log, "ratings").unionByName(
+        intake.dropped_files(lines, "rating_lines")), before)
+    if before and fresh.isEmpty():
+        return before["sums"]
+    parsed = ops.parse_rating_lines(intake.rows_of(lines, fresh, "rating_lines"), LINE_KEY)
+    _, added, batches = intake.add_ratings(spark, root, before, log, ops.valid_lines(parsed, LINE_KEY), fresh)
+    none = spark.createDataFrame([], "movie_id bigint, n bigint, sum_rating double")
+    sums = ops.merge_item_sums(before["sums"] if before else none, added)
+    sinks.write_group({"batches": batches, "taken": intake.record(fresh, before), "sums": sums}, root, "item_sums")
+    return sinks.read_group(spark, root, "item_sums")["sums"]
 
 
 INCREMENTAL_ITEM_SUMS_SQL = "WITH" + VALID_CTE + ", " + checked_lines_sql(

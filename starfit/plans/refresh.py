@@ -3,56 +3,30 @@
 Everything one refresh changes becomes visible with one commit marker: which files have
 been taken in, the new ratings, the catalog updates, the model and the published table.
 A refresh that is stopped leaves files that no reader looks at, and the next one starts
-from the last commit. Ratings are stored once, in a folder for each refresh:
-
-    <root>/batches/<batch>/ratings, bad_rating_lines, bad_catalog_lines
-    <root>/refresh/v=<version>/batches, taken, updates, mean, item_effects, user_effects, published
-
-A file counts as taken in if its name, its number of rows and a hash of its content (of
-its size and time for files of the large rating log) are on record. So only new and
-changed files are read in full, and what they repeat is left out by the rating's identity.
+from the last commit. See :mod:`starfit.plans.intake` for the record and the store of
+ratings; beside a batch's ratings lie its bad_rating_lines and bad_catalog_lines.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.functions.ratings import IDENTITY
 from starfit.operators import ingest as ops
-from starfit.operators.clean import valid_ratings
 from starfit.operators.model import check_lambda, fit_baseline
-from starfit.plans.ingest import (LINE_KEY, catalog_fields_sql, catalog_line_quarantine, checked_lines_sql)
+from starfit.plans import intake
+from starfit.plans.ingest import LINE_KEY, catalog_fields_sql, catalog_line_quarantine, checked_lines_sql
 from starfit.plans.models import PRODUCTION_LAMBDA
 from starfit.plans.oracle_sql import VALID_CTE
 from starfit.session import materialize, scratch_path
 from starfit.sources import sinks, tables
 
 UPDATE = ["movie_id", "title", "genres", "loaded_at", "file_name", "line_no"]
-TAKEN = ["kind", "file_name", "rows", "digest"]
-
-
-def _stored_files(table: DataFrame, kind: str) -> DataFrame:
-    """The files a table is stored in, by name, size and time; no column is read."""
-    meta = F.col("_metadata")
-    return (table.groupBy(F.lit(kind).alias("kind"), meta["file_path"].alias("file_name"),
-                          F.xxhash64(meta["file_size"], meta["file_modification_time"]).alias("digest"))
-            .agg(F.count("*").alias("rows")).select(*TAKEN))
-
-
-def _dropped_files(lines: DataFrame, kind: str) -> DataFrame:
-    """The dropped text files of a table of lines, by name and content."""
-    return (lines.groupBy(F.lit(kind).alias("kind"), "file_name")
-            .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
-            .select(*TAKEN))
 
 
 def stored_ratings(spark: SparkSession, root: str) -> DataFrame:
     """All ratings taken in so far, each once."""
-    batches = [row["batch"] for row in sinks.read_group(spark, root, "refresh")["batches"].collect()]
-    return spark.read.parquet(*[f"{root}/batches/{batch}/ratings" for batch in batches]).select(*IDENTITY)
+    return intake.ratings_of(spark, root, sinks.read_group(spark, root, "refresh"))
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -68,46 +42,28 @@ def refresh(spark: SparkSession, data_dir: str, root: str, lam: float = PRODUCTI
     ``root`` is the store that refreshes share. Returns the published table: movie_id, title,
     genres, n and b_i. Nothing is written if there is nothing new.
     """
-    lam, before = check_lambda(lam), None
-    if sinks.current_path(spark, root, "refresh") is not None:
-        before = sinks.read_group(spark, root, "refresh")
+    lam, before = check_lambda(lam), intake.last_commit(spark, root, "refresh")
     log, movies = tables.ratings(spark, data_dir), tables.movies(spark, data_dir)
     rating_lines, movie_lines = tables.rating_lines(spark, data_dir), tables.movie_lines(spark, data_dir)
-    seen = (_stored_files(log, "ratings").unionByName(_stored_files(movies, "movies"))
-            .unionByName(_dropped_files(rating_lines, "rating_lines"))
-            .unionByName(_dropped_files(movie_lines, "movie_lines")))
-    fresh = materialize(seen.join(before["taken"], TAKEN, "left_anti") if before else seen, "fresh-files")
+    fresh = intake.fresh_files(
+        intake.stored_files(log, "ratings").unionByName(intake.stored_files(movies, "movies"))
+        .unionByName(intake.dropped_files(rating_lines, "rating_lines"))
+        .unionByName(intake.dropped_files(movie_lines, "movie_lines")), before)
     if before and fresh.isEmpty() and before["mean"].first()["lam"] == lam:
         return before["published"]
 
-    def of_fresh(table: DataFrame, kind: str) -> DataFrame:
-        return table.join(fresh.where(F.col("kind") == kind).select("file_name"), "file_name", "left_semi")
+    parsed = materialize(ops.parse_rating_lines(intake.rows_of(rating_lines, fresh, "rating_lines"), LINE_KEY),
+                         "parsed-ratings")
+    updates = materialize(ops.parse_catalog_lines(intake.rows_of(movie_lines, fresh, "movie_lines"),
+                                                  [*LINE_KEY, "loaded_at"]), "parsed-catalog")
+    batch, ratings, batches = intake.add_ratings(spark, root, before, log, ops.valid_lines(parsed, LINE_KEY), fresh)
+    ops.rejected_lines(parsed, LINE_KEY).write.parquet(f"{root}/batches/{batch}/bad_rating_lines")
+    catalog_line_quarantine(updates).write.parquet(f"{root}/batches/{batch}/bad_catalog_lines")
 
-    parsed = materialize(ops.parse_rating_lines(of_fresh(rating_lines, "rating_lines"), LINE_KEY), "parsed-ratings")
-    updates = materialize(ops.parse_catalog_lines(of_fresh(movie_lines, "movie_lines"), [*LINE_KEY, "loaded_at"]),
-                          "parsed-catalog")
-    logged = of_fresh(log.select(*IDENTITY, F.col("_metadata.file_path").alias("file_name")), "ratings")
-    incoming = valid_ratings(logged.select(*IDENTITY).unionByName(ops.valid_lines(parsed, LINE_KEY).select(*IDENTITY)))
-    if before:
-        # The stored history is only searched for rows of this batch, not made distinct again.
-        incoming = materialize(incoming, "incoming")
-        known = stored_ratings(spark, root).join(incoming, IDENTITY, "left_semi")
-        incoming = incoming.join(known, IDENTITY, "left_anti")
-    batch = uuid.uuid4().hex
-    folder = f"{root}/batches/{batch}"
-    incoming.write.parquet(f"{folder}/ratings")
-    ops.rejected_lines(parsed, LINE_KEY).write.parquet(f"{folder}/bad_rating_lines")
-    catalog_line_quarantine(updates).write.parquet(f"{folder}/bad_catalog_lines")
-
-    ratings = spark.read.schema(incoming.schema).parquet(f"{folder}/ratings")
-    batches = spark.createDataFrame([(batch,)], "batch string")
     updates = updates.where("movie_id is not null").select(*UPDATE)
-    taken = fresh
     if before:
-        ratings, batches = stored_ratings(spark, root).unionByName(ratings), before["batches"].unionByName(batches)
+        ratings = intake.ratings_of(spark, root, before).unionByName(ratings)
         updates = before["updates"].unionByName(updates)
-        # A changed file replaces its older record.
-        taken = fresh.unionByName(before["taken"].join(fresh, ["kind", "file_name"], "left_anti"))
     latest = updates.groupBy("movie_id").agg(
         F.max(F.struct("loaded_at", "file_name", "line_no", "title", "genres")).alias("x"))
     updates = materialize(latest.select("movie_id", "x.*").select(*UPDATE), "catalog-updates")
@@ -117,7 +73,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str, lam: float = PRODUCTI
     published = (ops.upsert_catalog(movies, updates).join(items, "movie_id", "full_outer")
                  .select("movie_id", "title", "genres", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "b_i"))
     mean = spark.createDataFrame([(model.rows, model.mu, lam)], "rows bigint, mu double, lam double")
-    sinks.write_group({"batches": batches.coalesce(1), "taken": taken, "updates": updates, "mean": mean,
+    sinks.write_group({"batches": batches, "taken": intake.record(fresh, before), "updates": updates, "mean": mean,
                        "item_effects": items, "user_effects": model.users, "published": published}, root, "refresh")
     return sinks.read_group(spark, root, "refresh")["published"]
 

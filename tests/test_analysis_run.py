@@ -1,9 +1,12 @@
 """The whole run from archives: restartable, and its tables read back as written."""
 
+import datetime as dt
+import io
 import os
+import zipfile
 
 from starfit.plans import archives
-from starfit.sources import sinks
+from starfit.sources import sinks, tables
 
 
 def test_rerun_reuses_stored_split(spark, sf001, out_dir):
@@ -12,9 +15,10 @@ def test_rerun_reuses_stored_split(spark, sf001, out_dir):
     second = {r["method"]: (r["lam"], r["rmse"]) for r in archives.rating_analysis_run(spark, sf001, root).collect()}
     assert set(first) == {"mean", "item", "item_reg", "item_user", "item_user_reg", "final"}
     assert first == second
-    assert len(sinks.committed_versions(spark, root, "labelled_ratings")) == 1
-    assert len(sinks.committed_versions(spark, root, "archive_ratings")) == 1
-    quarantined = sinks.read_table(spark, root, "quarantined_archives").collect()
+    steps = os.path.join(root, "steps", *os.listdir(os.path.join(root, "steps")))
+    assert len(sinks.committed_versions(spark, steps, "labelled_ratings")) == 1
+    assert len(sinks.committed_versions(spark, steps, "archive_ratings")) == 1
+    quarantined = sinks.read_table(spark, steps, "quarantined_archives").collect()
     assert {r["reason"] for r in quarantined} == {"not_a_zip"}
 
 
@@ -24,3 +28,30 @@ def test_save_run_reads_back_every_table(spark, sf0001, out_dir):
     assert counts["tuning_curves"] == 123
     stored = sinks.read_group(spark, out_dir, "run")
     assert {name: df.count() for name, df in stored.items()} == counts
+
+
+def test_new_archive_changes_the_result(spark, out_dir):
+    """Archives made up for the test: the second arrives after the first run."""
+    def archive(name, first_user):
+        text = "\n".join(f"{u}::{m}::{(u * m) % 5 + 1}::{1_000_000_000 + u * 50 + m}"
+                         for u in range(first_user, first_user + 12) for m in range(1, 12))
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as packed:
+            packed.writestr(f"{name}/ratings.dat", text)
+        return (name, dt.datetime(2008, 1, 1), bytearray(content.getvalue()))
+
+    rows = [archive("one", 1), archive("two", 20)]
+    found = []
+    for number in (1, 2):
+        folder = f"{out_dir}/after-{number}"
+        spark.createDataFrame(rows[:number], tables.SCHEMAS["archives"]).write.parquet(f"{folder}/archives.parquet")
+        archives.rating_analysis_run(spark, folder, f"{out_dir}/run")
+        found.append(sinks.read_group(spark, f"{out_dir}/run", "results")["mean"].first()["rows"])
+    assert found[1] > 1.5 * found[0]
+
+
+def test_save_run_without_ratings(spark, out_dir):
+    for name in ("ratings", "movies"):
+        spark.createDataFrame([], tables.SCHEMAS[name]).write.parquet(f"{out_dir}/data/{name}.parquet")
+    counts = {r["name"]: r["rows"] for r in archives.save_run(spark, f"{out_dir}/data", f"{out_dir}/run").collect()}
+    assert counts["mean"] == 1 and counts["train"] == counts["item_effects"] == 0
