@@ -65,11 +65,12 @@ def upsert_catalog(movies: DataFrame, parsed: DataFrame) -> DataFrame:
 def new_ratings(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Distinct identities of ``incoming`` that no row of ``existing`` has.
 
-    ``existing`` is reduced to its distinct identities before the anti join,
-    so replayed copies in the stored table do not multiply the join input.
+    The stored rows are only searched for those of the batch, so a small batch
+    does not make the whole history distinct or move it.
     """
-    have = existing.select(*IDENTITY).distinct()
-    return incoming.select(*IDENTITY).distinct().join(have, IDENTITY, "left_anti")
+    batch = incoming.select(*IDENTITY).distinct()
+    known = existing.select(*IDENTITY).join(batch, IDENTITY, "left_semi")
+    return batch.join(known, IDENTITY, "left_anti")
 
 
 def merge_item_sums(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def run_tables(parts: common.Splits, movies: DataFrame) -> dict[str, DataFrame]:
     curve_item = sweep_item(train, parts.test, grid).select(F.lit("item").alias("curve"), "lam", "rmse")
     curve_iu = materialize(sweep_item_user(train, parts.test, grid)).select(
         F.lit("item_user").alias("curve"), "lam", "rmse")
-    curve_final = sweep_item_user(parts.dev, parts.validation, grid).select(
+    curve_final = materialize(sweep_item_user(parts.dev, parts.validation, grid)).select(
         F.lit("final").alias("curve"), "lam", "rmse")
     chosen = best_lambda(curve_iu).first()
     # With no scorable test row no penalty can be chosen; user effects are then unpenalized.
@@ -111,7 +111,7 @@ def run_tables(parts: common.Splits, movies: DataFrame) -> dict[str, DataFrame]:
         "user_effects": user_model.users.select("user_id", F.col("n").cast("bigint"), "b_u"),
         "tuning_curves": curve_item.unionByName(curve_iu).unionByName(curve_final),
         "top_items": top_items(train, movies, ITEM_REG_LAMBDA, 10),
-        "comparison": comparison_table(parts),
+        "comparison": comparison_table(parts, curve_iu, curve_final),
     }
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit.functions.ratings import IDENTITY, is_valid
 from starfit.operators import clean as ops
 from starfit.operators import sketches
 from starfit.plans import common
 from starfit.plans.oracle_sql import VALID_CTE
+from starfit.sources import tables
 
 
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +68,12 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raters per movie estimated with HyperLogLog sketches."""
-    return sketches.approx_distinct_per_key(common.valid(spark, data_dir), "movie_id", "user_id",
-                                            "users_est")
+    """Distinct raters per movie estimated with HyperLogLog sketches.
+
+    A sketch ignores repeats by itself, so repeated ratings need not be removed first.
+    """
+    rated = tables.ratings(spark, data_dir, IDENTITY).where(is_valid())
+    return sketches.approx_distinct_per_key(rated, "movie_id", "user_id", "users_est")
 
 
 def approx_top_movies_by_count(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -136,8 +136,13 @@ SELECT 'frozen' AS mode, f.lam, f.rmse FROM final_curve f JOIN frozen z ON f.lam
 """
 
 
-def comparison_table(parts: common.Splits) -> DataFrame:
-    """One RMSE per model, from the global mean to the final tuned model (six rows)."""
+def comparison_table(parts: common.Splits, item_user: DataFrame | None = None,
+                     final: DataFrame | None = None) -> DataFrame:
+    """One RMSE per model, from the global mean to the final tuned model (six rows).
+
+    ``item_user`` and ``final`` are the two movie-plus-user curves (lam, rmse) over the
+    grid, on test and on validation, if they have been computed before.
+    """
     grid = lambda_grid()
     train, test = parts.train, parts.test
     mu = train.agg(F.avg("rating")).first()[0]
@@ -147,13 +152,15 @@ def comparison_table(parts: common.Splits) -> DataFrame:
     item_rows = items.select(
         F.when(F.col("lam") == 0.0, F.lit("item")).otherwise(F.lit("item_reg")).alias("method"),
         "lam", "rmse")
-    item_user = materialize(sweep_item_user(train, test, grid))
+    if item_user is None:
+        item_user = materialize(sweep_item_user(train, test, grid))
+    if final is None:
+        final = sweep_item_user(parts.dev, parts.validation, grid)
     plain = item_user.where(F.col("lam") == 0.0).select(
         F.lit("item_user").alias("method"), "lam", "rmse")
     tuned = best_of(item_user).select(F.lit("item_user_reg").alias("method"), "lam", "rmse")
-    final = best_of(sweep_item_user(parts.dev, parts.validation, grid)).select(
-        F.lit("final").alias("method"), "lam", "rmse")
-    return mean_row.unionByName(item_rows).unionByName(plain).unionByName(tuned).unionByName(final)
+    last = best_of(final).select(F.lit("final").alias("method"), "lam", "rmse")
+    return mean_row.unionByName(item_rows).unionByName(plain).unionByName(tuned).unionByName(last)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
