@@ -321,9 +321,12 @@ def write_joint_fit(spark: SparkSession, data_dir: str, out_root: str,
 def matrix_factorization(spark: SparkSession, data_dir: str, lam: float = TUNED_LAMBDA,
                          rank: int = 10, reg: float = 0.1, iterations: int = 10) -> DataFrame:
     """ALS factors fitted to the train residuals of the movie-plus-user model; test RMSE
-    of the baseline alone and with the factor term."""
+    of the baseline alone and with the factor term (null without ratings)."""
     parts = common.splits(spark, data_dir)
     baseline = fit_baseline(parts.train, lam)
+    if not baseline.rows:
+        nothing = [(model, int(rank), float(reg), 0, 0, None) for model in ("baseline", "baseline_plus_factors")]
+        return spark.createDataFrame(nothing, "model string, rank int, reg double, n bigint, n_missing bigint, rmse double")
     fit = factorize_residuals(parts.train, baseline, rank, reg, iterations)
     return factor_report(fit, parts.test, rank, reg)
 

@@ -8,7 +8,8 @@ import pytest
 
 from starfit.operators.factorization import factor_report, factorize_residuals, residual_components
 from starfit.operators.model import fit_baseline, residuals
-from starfit.plans import common
+from starfit.plans import common, models
+from starfit.sources import tables
 
 
 def test_components_match_numpy_svd(spark):
@@ -64,3 +65,9 @@ def test_factors_improve_held_out_error(spark):
     fit = factorize_residuals(train, baseline, rank=2, reg=0.05, iterations=15)
     report = {r["model"]: r["rmse"] for r in factor_report(fit, test, 2, 0.05).collect()}
     assert report["baseline_plus_factors"] < 0.6 * report["baseline"]
+
+
+def test_no_ratings(spark, out_dir):
+    spark.createDataFrame([], tables.SCHEMAS["ratings"]).write.parquet(f"{out_dir}/ratings.parquet")
+    assert [r["rmse"] for r in models.matrix_factorization(spark, out_dir).collect()] == [None, None]
+    assert models.pca_of_residuals(spark, out_dir).isEmpty()
