@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from starfit.functions.ratings import IDENTITY
 from starfit.operators.split import (
     dev_validation_split, quartile_breaks, strata_summary, train_test_split)
-from starfit.plans import common
+from starfit.plans import common, intake
 from starfit.plans.oracle_sql import SPLIT_CTES, VALID_CTE
 from starfit.session import materialize
-from starfit.sources import sinks
+from starfit.sources import sinks, tables
 
 SPLIT_LABELS = ["train", "test", "validation", "dropped"]
 
@@ -83,9 +83,17 @@ SELECT user_id, movie_id, rating, rated_at, split FROM labelled
 
 def write_three_way_split(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Label the valid ratings and store them as table ``labelled_ratings``
-    partitioned by split; a rerun reuses the stored labels."""
-    return sinks.write_once(lambda: split_three_way(spark, data_dir), out_root,
-                            "labelled_ratings", spark, partition_by=["split"])
+    partitioned by split; a rerun reuses the labels as long as the files of the
+    ratings table are the same."""
+    files = materialize(intake.stored_files(tables.ratings(spark, data_dir), "ratings"), "rating-files")
+    if sinks.current_path(spark, out_root, "labelled_files") is not None:
+        known = sinks.read_table(spark, out_root, "labelled_files")
+        if known.count() == files.count() and files.join(known, intake.TAKEN, "left_anti").isEmpty():
+            return sinks.read_table(spark, out_root, "labelled_ratings")
+    sinks.write_table(split_three_way(spark, data_dir), out_root, "labelled_ratings", ["split"])
+    # Written last: labels without their list of files are made again.
+    sinks.write_table(files, out_root, "labelled_files")
+    return sinks.read_table(spark, out_root, "labelled_ratings")
 
 
 def balance_report(labelled: DataFrame) -> DataFrame:
@@ -131,20 +139,20 @@ def write_dev_validation(spark: SparkSession, data_dir: str, out_root: str) -> D
     as one committed group; returns rows per table."""
     out = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
                                common.P_VALIDATION, common.SEEDS[0])
-    tables = {"dev": out.where(F.col("split") == "dev").select(*IDENTITY, "stratum"),
-              "validation": out.where(F.col("split") == "validation").select(*IDENTITY, "stratum"),
-              "returned": out.where(F.col("returned")).select(*IDENTITY, "stratum")}
-    sinks.write_group(tables, out_root, "dev_validation")
+    named = {"dev": out.where(F.col("split") == "dev").select(*IDENTITY, "stratum"),
+             "validation": out.where(F.col("split") == "validation").select(*IDENTITY, "stratum"),
+             "returned": out.where(F.col("returned")).select(*IDENTITY, "stratum")}
+    sinks.write_group(named, out_root, "dev_validation")
     stored = sinks.read_group(spark, out_root, "dev_validation")
-    return spark.createDataFrame([(n, stored[n].count()) for n in tables], "name string, rows bigint")
+    return spark.createDataFrame([(n, stored[n].count()) for n in named], "name string, rows bigint")
 
 
 def write_train_test(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Store ``train``, ``test`` and ``dropped`` as one committed group; returns rows
     per table (the dropped count among them)."""
     labelled = split_train_test(spark, data_dir)
-    tables = {name: labelled.where(F.col("split") == name).select(*IDENTITY, "stratum")
-              for name in ["train", "test", "dropped"]}
-    sinks.write_group(tables, out_root, "train_test")
+    named = {name: labelled.where(F.col("split") == name).select(*IDENTITY, "stratum")
+             for name in ["train", "test", "dropped"]}
+    sinks.write_group(named, out_root, "train_test")
     stored = sinks.read_group(spark, out_root, "train_test")
-    return spark.createDataFrame([(n, stored[n].count()) for n in tables], "name string, rows bigint")
+    return spark.createDataFrame([(n, stored[n].count()) for n in named], "name string, rows bigint")

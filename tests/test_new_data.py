@@ -1,7 +1,8 @@
 """Data that arrives after the first run, and tables stored as folders."""
 
-from starfit.plans import ingest
+from starfit.plans import ingest, splits
 from starfit.session import scratch_path
+from starfit.sources import sinks
 from starfit.streaming.jobs import table_stream
 
 
@@ -33,3 +34,25 @@ def test_stream_reads_tables_stored_as_folders(spark):
          .trigger(availableNow=True).start(out, format="parquet").awaitTermination())
         assert spark.read.parquet(out).count() == expected
         spark.read.parquet(f"{folder}/ratings.parquet").write.mode("ignore").parquet(f"{folder}/ratings-2.parquet")
+
+
+def test_stored_split_follows_the_ratings(spark, out_dir):
+    """Ratings made up for the test; a new file of the table arrives after two runs."""
+    def add(users):
+        spark.range(users * 10, users * 10 + 200).selectExpr(
+            "id % 20 + 1 AS user_id", "id % 7 AS movie_id", "CAST(id % 5 + 1 AS DOUBLE) AS rating",
+            "TIMESTAMP_NTZ'2005-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS rated_at",
+            "TIMESTAMP_NTZ'2006-01-01 00:00:00' AS ingested_at").write.mode("append").parquet(f"{out_dir}/ratings.parquet")
+
+    found = []
+    for users in (0, None, 40):
+        if users is not None:
+            add(users)
+        splits.write_three_way_split(spark, out_dir, f"{out_dir}/run").count()
+        found.append((len(sinks.committed_versions(spark, f"{out_dir}/run", "labelled_ratings")),
+                      sinks.read_table(spark, f"{out_dir}/run", "labelled_ratings").count()))
+    assert found == [(1, 200), (1, 200), (2, 400)]
+    assert {r["name"] for r in splits.write_train_test(spark, out_dir, f"{out_dir}/run").collect()} == {
+        "train", "test", "dropped"}
+    assert {r["name"] for r in splits.write_dev_validation(spark, out_dir, f"{out_dir}/run").collect()} == {
+        "dev", "validation", "returned"}
