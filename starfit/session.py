@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +83,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+#: Folders that ``materialize`` wrote in this process, by the table read back from each.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one job run."""
     root = checkpoint_dir(spark).rstrip("/")
@@ -106,7 +111,24 @@ def materialize(df: DataFrame, name: str = "stage",
     writer.parquet(path)
     # The schema is given so that an empty result (no data files) reads back too.
     out = spark.read.schema(df.schema).parquet(path)
-    return out.select(*df.columns) if partition_by else out
+    if partition_by:
+        out = out.select(*df.columns)
+    _written[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables that ``materialize`` returned, once nothing reads them any more.
+
+    Other tables are left alone. Only call this when every result that was
+    computed from them has itself been written.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_path(path: str) -> str:
