@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Elements whose content is never article text.
 _SKIPPED = "script|style|title|textarea|noscript|template|svg|select|button|iframe|object|canvas"
+#: What follows a tag's name. A tag ends at the next bracket outside quotes, so broken pages stay quick to read.
+_REST = r"(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|</?[a-z][^>]*>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b{_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_REST})>|</?[a-z][^<>]*>|<[!?/][^<>]*>",
     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=]|\Z)|display\s*:\s*none", re.I)
@@ -37,6 +39,9 @@ _MARKED = frozenset(
     "footer menu modal nav navbar navigation newsletter notice popup promo related replies share "
     "sidebar social sponsored subscribe widget".split())
 
+#: Beside a marked word these say that an element has such a part, not that it is one.
+_HAVING = frozenset("has have with without no layout".split())
+
 #: Zones: 1 inside an article, 0 unmarked, -1 inside marked surroundings.
 FEATURES = ("words", "links", "words_before", "links_before", "words_behind", "links_behind", "zone")
 #: Blocks labelled by hand: the features in order, then 1 for article text.
@@ -52,6 +57,21 @@ LABELLED = [
     (2, 1.0, 1, 1.0, 3, 1.0, 0, 0), (3, 0.9, 40, 0.0, 2, 1.0, 0, 0), (12, 0.8, 3, 1.0, 10, 0.7, 0, 0),
     (4, 1.0, 0, 0.0, 5, 1.0, 0, 0), (30, 0.9, 4, 1.0, 5, 0.9, 0, 0), (2, 0.7, 30, 0.0, 0, 0.0, 0, 0),
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0), (2, 0.0, 3, 0.9, 1, 1.0, 0, 0), (4, 0.0, 5, 1.0, 4, 1.0, 0, 0),
+    # Notices, footers, adverts and comments of every length, with text or links around them.
+    (21, 0.0, 60, 0.0, 0, 0.0, -1, 0), (24, 0.0, 80, 0.0, 12, 0.0, -1, 0), (27, 0.1, 5, 1.0, 18, 0.0, -1, 0),
+    (22, 0.0, 0, 0.0, 3, 1.0, -1, 0), (26, 0.0, 24, 0.0, 25, 0.0, -1, 0), (33, 0.0, 40, 0.0, 0, 0.0, -1, 0),
+    (120, 0.0, 70, 0.0, 4, 0.0, -1, 0), (300, 0.0, 90, 0.0, 0, 0.0, -1, 0), (17, 0.0, 21, 0.0, 20, 0.0, -1, 0),
+    # Articles without a tag of their own: the first and the last paragraph, and one beside a menu.
+    (48, 0.0, 55, 0.0, 0, 0.0, 0, 1), (80, 0.05, 62, 0.0, 5, 0.0, 0, 1), (31, 0.0, 0, 0.0, 44, 0.0, 0, 1),
+    (22, 0.0, 4, 1.0, 3, 1.0, 0, 1), (140, 0.0, 0, 0.0, 0, 0.0, 0, 1), (26, 0.3, 3, 1.0, 0, 0.0, 0, 1),
+    (21, 0.1, 35, 0.0, 8, 0.0, 0, 1), (64, 0.2, 2, 1.0, 2, 1.0, 0, 1), (11, 0.0, 40, 0.0, 52, 0.0, 0, 1),
+    # Long and short lists of links, between paragraphs too, and closing lines.
+    (45, 1.0, 60, 0.0, 50, 0.0, 0, 0), (90, 0.95, 0, 0.0, 70, 0.0, 0, 0), (24, 0.9, 30, 0.0, 28, 0.0, 0, 0),
+    (1, 1.0, 25, 0.0, 40, 0.0, 0, 0), (7, 0.9, 55, 0.0, 35, 0.0, 0, 0), (6, 0.0, 48, 0.0, 0, 0.0, 0, 0),
+    (9, 0.0, 3, 1.0, 0, 0.0, 0, 0), (5, 0.0, 70, 0.0, 2, 1.0, 0, 0),
+    # Inside an article, lists of links and closing lines belong to it.
+    (30, 1.0, 20, 0.0, 25, 0.0, 1, 1), (6, 1.0, 6, 1.0, 6, 1.0, 1, 1), (8, 0.0, 60, 0.0, 0, 0.0, 1, 1),
+    (1, 1.0, 0, 0.0, 0, 0.0, 1, 1), (3, 0.9, 40, 0.0, 2, 1.0, 1, 1), (4, 0.0, 5, 1.0, 4, 1.0, 1, 1),
 ]
 
 
@@ -82,17 +102,48 @@ def classify(tree: tuple | float, row: tuple) -> bool:
     return tree >= 0.5
 
 
+def _marked(attributes: str) -> bool:
+    """Whether a class, id or role names surroundings."""
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).split():
+            parts = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+            if parts & _MARKED and not parts & _HAVING:
+                return True
+    return False
+
+
+def _zones(name: str, attributes: str, zone: int, inner: int) -> tuple[int, int]:
+    """The zone inside an element, strictly and if an article may end what a mere name marks.
+
+    In the second reading -2 stands for surroundings that hold no main article.
+    """
+    if name in _SURROUNDING - {"form"} or _HIDDEN.search(attributes):
+        return -1, -2
+    if name == "form" or name != "main" and _marked(attributes):
+        return -1, min(inner, -1)
+    if name == "header":
+        return zone or -1, inner or -1
+    if name in ("article", "main"):
+        return zone or 1, 1 if inner > -2 else inner
+    return zone, inner
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """The page's text blocks: (text, words, share of words in links, zone)."""
+    """The page's text blocks: (text, words, share of words in links, zone).
+
+    Where all articles lie inside marked surroundings, as in a wrapper named for
+    the sidebar beside them, they count as articles all the same.
+    """
     blocks, parts = [], []
-    stack = [("", 0)]  # open enclosing elements and their zones
+    stack = [("", 0, 0)]  # open enclosing elements and their zones
+    still_open: dict[str, int] = {}
     in_link, linked = False, 0
 
     def close_block() -> None:
         nonlocal linked
         found = "".join(parts).split()
         if found:
-            blocks.append((" ".join(found), len(found), min(1.0, linked / len(found)), stack[-1][1]))
+            blocks.append((" ".join(found), len(found), min(1.0, linked / len(found)), *stack[-1][1:]))
         parts.clear()
         linked = 0
 
@@ -120,23 +171,18 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         close_block()
         if name not in _ENCLOSING or name in _VOID:
             continue
-        if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
-            continue
-        zone = stack[-1][1]
-        named = {w for found in _NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        if name in _SURROUNDING or named & _MARKED or _HIDDEN.search(token[4]):
-            zone = -1
-        elif name == "header" and zone == 0:
-            zone = -1
-        elif name in ("article", "main") and zone == 0:
-            zone = 1
-        stack.append((name, zone))
+        if not closing:
+            stack.append((name, *_zones(name, token[4], *stack[-1][1:])))
+            still_open[name] = still_open.get(name, 0) + 1
+        elif still_open.get(name):
+            ended = ""
+            while ended != name:
+                ended = stack.pop()[0]
+                still_open[ended] -= 1
     add(page[at:])
     close_block()
-    return blocks
+    strict = any(block[3] == 1 for block in blocks)
+    return [(*block[:3], block[3] if strict else max(block[4], -1)) for block in blocks]
 
 
 def main_text(page: str | None, tree: tuple | float) -> str:

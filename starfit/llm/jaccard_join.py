@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.llm.texts import U64, documents, gram_hashes, id_and_text, mix, slices, span_hashes
-from starfit.llm.texts import batch_bytes, word_hashes
-from starfit.session import materialize
+from starfit.llm.texts import U64, batch_bytes, documents, gram_hashes, id_and_text, mix, shares_ids, slices
+from starfit.llm.texts import span_hashes, word_hashes
+from starfit.session import discard, materialize
 
 #: Words in a shingle, and the least similarity of linked documents, in percent.
 SHINGLE, PERCENT = 4, 85
@@ -52,7 +52,8 @@ def part_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     number, top = size_class(len(found), percent)
     keys = []
     for level, largest in ((number, top), (number + 1, (top + 1) * 100 // percent)):
-        differ = (100 - percent) * (largest * 100 // percent) // 100
+        # Two sets of this size or less that are just alike enough differ in so many shingles.
+        differ = (100 - percent) * 2 * largest // (100 + percent)
         spare = 2 + differ // 32
         parts = differ + 1 + spare
         part = (mix(found + U64(level)) % U64(parts)).astype(np.int64)
@@ -113,13 +114,15 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jump = labels.select(F.col("id").alias("label"), F.col("label").alias("further"))
         moved = materialize(stepped.join(jump, "label", "left").select(
             "id", "old", F.least("label", "further").alias("label")), "labels")
-        labels = moved.select("id", "label")
+        discard(labels)
+        labels = moved
         if moved.where("old <> label").isEmpty():
-            return labels
+            discard(both)
+            return labels.select("id", "label")
 
 
 def _sets(docs: DataFrame, shingle: int, percent: int, full: bool) -> DataFrame:
-    """Each document's set: its id and size, and with ``full`` also shingles, point and keys."""
+    """Each document's set: its id and size, and with ``full`` also text, point and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, first = word_hashes(*batch_bytes(part.column("text")), lower=True)
@@ -129,30 +132,37 @@ def _sets(docs: DataFrame, shingle: int, percent: int, full: bool) -> DataFrame:
                                  for s in sets], pa.int64())]
             if full:
                 points = [np.bincount((s >> U64(60)).astype(np.int64), minlength=GROUPS) for s in sets]
-                columns += [pa.array([s.tobytes() for s in sets], pa.binary()),
+                columns += [part.column("text"),
                             pa.array([p.astype(np.int32).tobytes() for p in points], pa.binary()),
                             pa.array([part_keys(s, percent) for s in sets], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                columns, ["doc_id", "n_shingles", "id", "shingles", "point", "keys"][:len(columns)])
+                columns, ["doc_id", "n_shingles", "id", "text", "point", "keys"][:len(columns)])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_shingles long, id long" + (
-        ", shingles binary, point binary, keys array<long>" if full else ""))
+        ", text string, point binary, keys array<long>" if full else ""))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _verified(pairs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets, made again from the texts, are alike enough."""
+    def full(column: pa.Array) -> list[np.ndarray]:
+        hashes, first = word_hashes(*batch_bytes(column), lower=True)
+        return [shingle_set(hashes[a:b], shingle) for a, b in zip(first, first[1:], strict=False)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, dtype=U64), np.frombuffer(y, dtype=U64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append((100 + percent) * shared >= percent * (len(x) + len(y)))
+        for batch in slices(batches, "x"):
+            # Pairs of one representative mostly follow each other; its set is made once.
+            a = batch.column("a").to_numpy()
+            new = np.append(True, a[1:] != a[:-1])
+            left, keep = full(batch.column("x").filter(pa.array(new))), []
+            for i, y in zip(np.cumsum(new) - 1, full(batch.column("y")), strict=True):
+                shared = len(np.intersect1d(left[i], y, assume_unique=True))
+                keep.append((100 + percent) * shared >= percent * (len(left[i]) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return materialize(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    # The representative's text comes last, so it is not sent along once for every link.
+    left = sets.select(F.col("id").alias("a"), F.col("text").alias("x"))
+    right = sets.select(F.col("id").alias("b"), F.col("text").alias("y"))
+    return materialize(pairs.distinct().join(right, "b").join(left, "a").select("a", "b", "x", "y")
                        .mapInArrow(run, "a long, b long"), "verified-links")
 
 
@@ -166,17 +176,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     """
     every = materialize(_sets(docs, shingle, percent, False), "set-ids")
     classes = every.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(_sets(docs.select("doc_id", "text").join(classes.select("doc_id"), "doc_id", "left_semi"),
-                             shingle, percent, True).dropDuplicates(["id"]), "shingle-sets")
+    full = _sets(docs.select("doc_id", "text").join(classes.select("doc_id"), "doc_id", "left_semi"),
+                 shingle, percent, True)
+    # Only rows that share a doc_id can bring a set twice.
+    sets = materialize(full.dropDuplicates(["id"]) if shares_ids(every) else full, "shingle-sets")
     rows = sets.select("id", F.explode("keys").alias("key"))
     # Near copies share many parts; one key stands for all with the same sets.
-    keys = (rows.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.col("id").cast("decimal(38,0)")).alias("ids"),
+    keys = materialize(rows.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("id").alias("ids"),
                                     F.min("id").alias("pivot"))
-            .where("n > 1").groupBy("n", "ids", "pivot").agg(F.min("key").alias("key")))
+            .where("n > 1").groupBy("n", "ids", "pivot").agg(F.min("key").alias("key")), "part-groups")
     shared = materialize(rows.join(keys.select("key", "pivot"), "key"), "shared-parts")
     # First each set against one set of its part, which joins large groups without all their pairs.
     links = _verified(shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")),
-                      sets, percent)
+                      sets, shingle, percent)
     nodes = shared.select("id").distinct()
     labels = components(nodes, links)
     labelled = shared.join(labels, "id")
@@ -204,8 +216,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         if held:
             yield pairs(held)
 
-    more = _verified(open_.mapInArrow(search, "a long, b long"), sets, percent)
+    more = _verified(open_.mapInArrow(search, "a long, b long"), sets, shingle, percent)
     labels = components(nodes, links.union(more))
+    discard(sets, keys, shared, links, more)
     grouped = classes.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "doc_id")
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return (every.join(grouped.select("id", "label").join(smallest, "label"), "id", "left")

@@ -78,31 +78,31 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Find licence phrases and notices; one row for each ``doc_id``.
+    """Find licence phrases and notices; one row for each ``doc_id`` and text.
 
     ``n_base`` counts the places of full phrases, ``first_word`` and
     ``last_word`` are the first words of the first and last of them (null if
     none), ``base_labels`` their labels. ``labels`` adds those of notices, and
     ``score`` is the best coverage of any template. A null or empty text has no
     words and no labels; other columns are ignored, and exact repeats of a row
-    count once.
+    count once. Different texts under one ``doc_id``, or under none, give a row each.
     """
-    found = _pairs(docs.select("doc_id", "text"), "text")
+    found = _pairs(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"), "text")
     votes = (found.join(F.broadcast(_templates(docs.sparkSession)), "pair", "left")
              .withColumn("template", F.when(F.col("word") == F.col("t_word"), F.col("template")))
              # A text's first row stays without a vote too, so that every document is reported.
              .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
              .withColumn("diagonal", F.when(F.col("template").isNotNull(), F.col("at") - F.col("t_at"))))
     carried = [F.first(c).alias(c) for c in ("n_words", "label", "phrase", "t_words")]
-    diagonals = (votes.groupBy("doc_id", "template", "diagonal")
+    diagonals = (votes.groupBy("doc_id", "version", "template", "diagonal")
                  .agg(F.count_distinct("t_at").alias("votes"), *carried))
     # Neighbouring diagonals of a notice form one span.
-    along = W.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = W.partitionBy("doc_id", "version", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT
     spans = (diagonals
              .withColumn("span", F.sum(F.when(F.col("phrase") | F.coalesce(apart, F.lit(False)), 1)
                                        .otherwise(0)).over(along))
-             .groupBy("doc_id", "template", "span")
+             .groupBy("doc_id", "version", "template", "span")
              .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), *carried))
     coverage = F.when(F.col("template").isNull(), 0.0).otherwise(
         F.least(F.col("votes") / (F.col("t_words") - 1), F.lit(1.0)))
@@ -113,14 +113,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def names(which: F.Column) -> F.Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
 
-    return spans.groupBy("doc_id").agg(
+    return spans.groupBy("doc_id", "version").agg(
         F.max("n_words").alias("n_words"),
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         names(base).alias("base_labels"),
         names(base | notice).alias("labels"),
-        F.max(F.when(base | notice, coverage).otherwise(0.0)).alias("score"))
+        F.max(F.when(base | notice, coverage).otherwise(0.0)).alias("score")).drop("version")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

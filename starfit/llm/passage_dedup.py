@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starfit.llm.repeats import merged, repeated_spans
-from starfit.llm.texts import documents, word_hashes
+from starfit.llm.texts import documents, quoted, text_key, word_hashes
 
 #: Words in a passage that counts as repeated.
 WINDOW = 50
@@ -96,11 +96,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``row`` (all columns of ``docs``), ``kept`` (the remaining words,
     joined by one space), ``n_words`` and ``n_removed`` for every row. A null
-    text has no words. Rows that share a doc_id count as one document, and rows
-    without one keep all their words.
+    text has no words. Rows with the same doc_id and text count as one document,
+    different texts under one doc_id as separate ones, and rows without a doc_id
+    keep all their words.
     """
-    spans = repeated_spans(docs, word_hashes, WINDOW, GRAM, False, earliest_by_backward_search)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"))
+    key = text_key(docs)
+    texts = docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = repeated_spans(texts, word_hashes, WINDOW, GRAM, False, earliest_by_backward_search)
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), key.alias("id"))
     joined = rows.join(spans.withColumnRenamed("doc_id", "id"), "id", "left").select("row", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

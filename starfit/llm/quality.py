@@ -20,8 +20,9 @@ from starfit.llm.texts import batch_bytes, documents, id_and_text, slices
 
 #: Most training rows of each label; they are those with the smallest hashed ids.
 TRAIN_ROWS = 250
-#: Longer texts are not used for training (they are scored whole).
-TRAIN_BYTES = 6_000
+#: Training reads a longer text at this many places, evenly spread from its start to its end, and as many
+#: characters at each. (Every text is scored whole.)
+TRAIN_PLACES, TRAIN_CHARS = 12, 500
 #: A score from here on counts as good.
 THRESHOLD = 0.3
 #: Bytes between chunk starts; a chunk covers two such steps.
@@ -150,15 +151,20 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork | None:
     known = (labels.where(F.col("quality").isin(0, 1) & ~held_out())
              .select("doc_id", "quality").dropna().distinct())
     totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    short = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAIN_BYTES)
-    rows = short.join(known, "doc_id")
-    sample = []
-    for label in sorted(totals):
-        sample += (rows.where(F.col("quality") == label)
-                   .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(TRAIN_ROWS).collect())
+    # The rows are chosen by their ids alone; only the chosen texts are read.
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = {r["doc_id"]: r["quality"] for label in totals for r in
+              present.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(TRAIN_ROWS).collect()}
+    size = F.length("text")
+    places = F.transform(F.sequence(F.lit(0), F.lit(TRAIN_PLACES - 1)), lambda i: F.substring(
+        "text", (F.lit(1) + i * (size - TRAIN_CHARS) / (TRAIN_PLACES - 1)).cast("int"), F.lit(TRAIN_CHARS)))
+    read = F.when(size <= TRAIN_PLACES * TRAIN_CHARS, F.col("text")).otherwise(F.array_join(places, ""))
+    sample = (docs.where(F.col("doc_id").isin(list(chosen))).groupBy("doc_id").agg(F.min(read).alias("text"))
+              .where("text is not null").orderBy("doc_id").collect()) if chosen else []
     if not sample:
         return None
-    answers = np.array([r["quality"] for r in sample], dtype=float)
+    answers = np.array([chosen[r["doc_id"]] for r in sample], dtype=float)
     # Each class weighs as much as it does among all labelled rows.
     weight = np.array([totals[int(a)] / (answers == a).sum() for a in answers])
     return ByteNetwork().fit([r["text"].encode() for r in sample], answers, weight)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.texts import batch_bytes, gram_hashes, id_and_text, slices, span_hashes
+from starfit.llm.texts import batch_bytes, gram_hashes, slices, span_hashes
 from starfit.session import materialize
 
 #: (text starts, raw bytes) -> (a value for each unit, first unit of each text plus the total).
@@ -28,7 +28,6 @@ BLOCK_UNITS = 200_000
 #: Units of different pieces that may stay under one key.
 KEY_UNITS = 20_000
 
-_PIECES = "doc_id long, start int, size int, key long, content long"
 _SPANS = "array<struct<low:int,high:int>>"
 
 
@@ -61,18 +60,24 @@ def cut(values: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[
             span_hashes(values, start, start + size).view(np.int64))
 
 
-def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within: bool,
+def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, within: bool,
                    index: Callable[..., np.ndarray]) -> DataFrame:
-    """(doc_id, spans): the unit ranges of each document covered by windows seen earlier.
+    """(doc_id, spans): the unit ranges of each text in ``texts`` covered by windows seen earlier.
 
     Earlier means in a smaller doc_id or, with ``within``, also further up in the
     same document. ``index(values, usable, order)`` gets the values of many pieces
     laid end to end, the places where a whole window starts, and each place's
     rank in the corpus; it returns the smallest rank at which the same window
-    starts. Spans may overlap. Rows without a doc_id take no part, and rows that
-    share one count as one document.
+    starts. Spans may overlap. ``texts`` has a column text without nulls and as
+    doc_id a ``text_key``. Rows without one take no part; rows that share one have
+    the same text and count as one document.
     """
-    rows = id_and_text(docs).where("doc_id is not null")
+    rows = texts.select("doc_id", "text").where("doc_id is not null")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    piece_columns = f"doc_id {id_type}, start int, size int, key long, content long"
+
+    unique = id_type == "bigint"
+    pa_id = pa.int64() if unique else pa.decimal128(38, 0)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -97,7 +102,9 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
         for some in _chunks(asked(batches)):
             out = [(w["key"], w["content"], doc, w["start"], own.tobytes()) for doc, w, own in some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in zip(*out, strict=True)], ["key", "content", "doc_id", "start", "units"])
+                [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), (None, None, pa_id, None, None),
+                                                      strict=True)],
+                ["key", "content", "doc_id", "start", "units"])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_keys(batches):
@@ -109,10 +116,10 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
                 first = np.cumsum([0, *(len(own) for _, _, own in some)])
                 text, start, size, key, content = cut(np.concatenate([own for _, _, own in some]), first,
                                                       window, longer)
-                doc, owner, base = (np.array(c, dtype=np.int64)[text] for c in zip(
-                    *((doc, w["content"], w["start"]) for doc, w, _ in some), strict=True))
+                owner, base = (np.array(c, dtype=np.int64)[text] for c in zip(
+                    *((w["content"], w["start"]) for _, w, _ in some), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(base + start, pa.int32()), pa.array(size, pa.int32()), pa.array(key),
+                    [pa.array([some[i][0] for i in text], pa_id), pa.array(base + start, pa.int32()), pa.array(size, pa.int32()), pa.array(key),
                      pa.array(content), pa.array(owner), pa.array(base, pa.int32())],
                     ["doc_id", "start", "size", "key", "content", "owner", "base"])
         return run
@@ -122,7 +129,9 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
         wanted = (firsts.groupBy(F.col("first.doc_id").alias("doc_id"))
                   .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "size", "key", "content"))
                        .alias("wanted")))
-        return rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+        # Written first: Spark then knows its size, and sends a short list to the texts, not the texts to it.
+        found = rows.join(materialize(wanted, "wanted-pieces"), "doc_id")
+        return found if unique else found.dropDuplicates(["doc_id"])
 
     def settled(cuts: DataFrame, owner: str, base: str, longer: list[int]) -> DataFrame:
         """(owner, spans): the covered ranges of each owner of pieces, counted from ``base``."""
@@ -143,12 +152,12 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
                             .where(F.col("units") > KEY_UNITS).select("key"), "large-keys")
         again = bool(longer) and not large.isEmpty()
         dealt = (read(mixed.join(large, "key", "left_anti") if again else mixed)
-                 .mapInArrow(contents, "key long, content long, doc_id long, start long, units binary")
+                 .mapInArrow(contents, f"key long, content long, doc_id {id_type}, start long, units binary")
                  .repartition("key").sortWithinPartitions("key"))
         inner = dealt.mapInArrow(indexed, f"content long, inner {_SPANS}")
         if again:
             parts = read(mixed.join(large, "key", "left_semi")).mapInArrow(
-                smaller_pieces(longer[0]), f"{_PIECES}, owner long, base int")
+                smaller_pieces(longer[0]), f"{piece_columns}, owner long, base int")
             inner = inner.union(settled(parts, "owner", "base", longer[1:]))
         known = materialize(firsts.select("content", "first").join(inner, "content", "left"), "known-pieces")
         later = (F.col("doc_id") > F.col("first.doc_id"))
@@ -163,7 +172,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, within
                     (F.col("at") + F.col("s.low")).alias("low"),
                     (F.col("at") + F.col("s.high")).alias("high"))).alias("spans")))
 
-    return settled(rows.mapInArrow(pieces, _PIECES), "doc_id", "0", [(gram + window) // 2, window])
+    return settled(rows.mapInArrow(pieces, piece_columns), "doc_id", "0", [(gram + window) // 2, window])
 
 
 def _chunks(pieces: Iterator[tuple[int, dict, np.ndarray]]) -> Iterator[list[tuple[int, dict, np.ndarray]]]:

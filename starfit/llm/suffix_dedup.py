@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from starfit.llm.repeats import merged, repeated_spans
-from starfit.llm.texts import byte_values, documents, gram_hashes
+from starfit.llm.texts import byte_values, documents, gram_hashes, quoted, text_key
 
 #: Bytes in a string that counts as repeated.
 WINDOW = 100
@@ -113,17 +113,21 @@ def earliest_by_suffix_array(parts: list[np.ndarray], usable: np.ndarray, order:
     return out[usable]
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Drop each byte that lies in a 100-byte string which also starts earlier in the corpus.
 
     Returns ``row`` (all columns of ``docs``), ``kept`` (the remaining bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` for every row. A null text counts
-    as empty. Rows that share a doc_id count as one document, and rows without
-    one keep their whole text.
+    as empty. Rows with the same doc_id and text count as one document, different
+    texts under one doc_id as separate ones, and rows without a doc_id keep their
+    whole text. With ``whole_characters``, ``kept`` is a string, and the bytes left
+    of a character that a cut has parted are missing from it.
     """
-    spans = repeated_spans(docs, lambda starts, raw: (byte_values(raw), starts), WINDOW, GRAM,
+    key = text_key(docs)
+    texts = docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = repeated_spans(texts, lambda starts, raw: (byte_values(raw), starts), WINDOW, GRAM,
                            True, earliest_by_suffix_array)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"))
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), key.alias("id"))
     joined = rows.join(spans.withColumnRenamed("doc_id", "id"), "id", "left").select("row", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +139,16 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 for low, high in gone:
                     kept.append(raw[at:low])
                     at = high
-                rest = b"".join([*kept, raw[at:]])
-                out.append((rest, len(raw), len(raw) - len(rest), len(gone)))
+                kept.append(raw[at:])
+                rest = b"".join(kept)
+                text = "".join(k.decode(errors="ignore") for k in kept) if whole_characters else rest
+                out.append((text, len(raw), len(raw) - len(rest), len(gone)))
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, zip(*out, strict=True))],
                                                  ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
     return joined.mapInArrow(run, StructType([
-        joined.schema["row"], StructField("kept", BinaryType()),
+        joined.schema["row"], StructField("kept", StringType() if whole_characters else BinaryType()),
         *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]))
 
 

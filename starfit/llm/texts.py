@@ -40,6 +40,30 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def quoted(columns: list[str]) -> list[F.Column]:
+    """Columns by their exact names, which may hold dots or backticks."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in columns]
+
+
+def shares_ids(docs: DataFrame) -> bool:
+    """Whether any doc_id stands in several rows; reads and shuffles the ids alone."""
+    return not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def text_key(docs: DataFrame) -> F.Column:
+    """What tells the texts of ``docs`` apart, in the order of doc_id; null without one.
+
+    This is the doc_id itself or, where rows share ids, a number made of the
+    doc_id and a hash of the text, so only rows equal in both count as one.
+    """
+    doc = F.col("doc_id").cast("long")
+    if not shares_ids(docs):
+        return doc
+    hashed = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 4)
+    return (doc.cast("decimal(19,0)") * F.lit(2**60).cast("decimal(19,0)")
+            + hashed.cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text (one row at least)."""

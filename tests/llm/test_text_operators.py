@@ -230,3 +230,76 @@ def test_quality_on_held_out_rows(spark, docs, nothing):
     assert sum(r["predicted"] == r["doc_id"] % 2 for r in scored) >= 0.9 * len(scored) > 0
     assert {r["score"] for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
     assert quality.score_quality(nothing, labels).count() == 0
+
+
+def paragraph(words):
+    """Made-up running text of so many words."""
+    return " ".join(f"word{i}" for i in range(words))
+
+
+@pytest.fixture(scope="module")
+def tree():
+    import numpy as np
+    table = np.array(html_text.LABELLED, dtype=float)
+    return html_text.train_tree(table[:, :-1], table[:, -1])
+
+
+@pytest.mark.parametrize("words", [3, 12, 21, 24, 27, 60, 400])
+@pytest.mark.parametrize("around", ["<footer>{}</footer>", "<div class='ad-box'>{}</div>",
+                                    "<section id=userComments><p>{}</p></section>", "<aside>{}</aside>"])
+def test_surroundings_of_any_length_go(tree, words, around):
+    text = paragraph(50)
+    for page in ("<article><p>{0}</p></article>{1}", "<article><p>{0}</p>{1}</article>", "<p>{0}</p>{1}"):
+        assert html_text.main_text(page.format(text, around.format(paragraph(words))), tree) == text
+
+
+def test_articles_without_a_tag_and_in_marked_wrappers(tree):
+    text = [paragraph(n) for n in (40, 70, 35)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News of the day</a></li></ul>"
+    for page in (f"{menu}<div>{body}</div>", f"<div class='layout has-sidebar'><article>{body}</article></div>",
+                 f"<main class=post-with-comments>{body}</main>", f"<form id=page><article>{body}</article></form>",
+                 f"<div class=sidebar-right><article>{body}</article><aside><article>Other</article></aside></div>",
+                 f"<article>{body}</article><div class=sidebar><article><p>{text[0]}</p></article></div>"):
+        assert html_text.main_text(page, tree).split("\n") == text
+
+
+def test_broken_pages_take_linear_time(tree):
+    import time
+    start = time.monotonic()
+    for page in ("<a " * 300_000, "<script " * 100_000, "<div>" * 100_000 + "</ul>" * 100_000, "<a \"" * 200_000):
+        html_text.main_text(page, tree)
+    assert time.monotonic() - start < 30
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    rng = random.Random(8)
+    passage, other, last = prose(rng, 60), prose(rng, 100), prose(rng, 20)
+    rows = [(1, passage, 0), (2, other, 0), (2, passage + " " + last, 0), (2, other, 0), (None, passage, 0)]
+    shared = spark.createDataFrame(rows, "doc_id long, text string, `n.words` int")
+    kept = sorted((r["row"]["doc_id"] or 0, r["kept"]) for r in
+                  passage_dedup.remove_repeated_passages(shared).collect())
+    assert kept == sorted([(0, passage), (1, passage), (2, other), (2, other), (2, last)])
+    left = sorted((r["row"]["doc_id"] or 0, r["n_removed"]) for r in
+                  suffix_dedup.remove_repeated_bytes(shared).collect())
+    assert left == sorted([(0, 0), (1, 0), (2, 0), (2, 0), (2, len(passage.encode()))]) or \
+        left == sorted([(0, 0), (1, 0), (2, 0), (2, 0), (2, len(passage.encode()) + 1)])
+    found = license_scan.scan_licenses(spark.createDataFrame(
+        [(7, "general public"), (7, "license"), (None, "the MIT license"), (None, "none")], "doc_id long, text string"))
+    assert sorted(r["labels"] for r in found.collect()) == ["", "", "", "mit"]
+
+
+def test_whole_characters_stay_when_a_cut_parts_one(spark):
+    shared = "x" + "é" * 60
+    rows = [(1, "aé" + shared[1:]), (2, "� ü" + "b" + "é" * 60 + "�"), (3, "日本" + shared)]
+    out = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), True)
+    got = {r["row"]["doc_id"]: r["kept"] for r in out.collect()}
+    assert got[2] == "� üb�" and got[3] == "日本x"
+
+
+def test_long_texts_take_part_in_training(spark):
+    rng = random.Random(9)
+    rows = [(i, ("good words flow. " if i % 2 else "#$% 99 |||| ") * rng.randrange(500, 900)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in quality.score_quality(docs, labels).collect())
