@@ -22,8 +22,9 @@ from starfit.session import discard, materialize
 
 #: Words in a shingle, and the least similarity of linked documents, in percent.
 SHINGLE, PERCENT = 4, 85
-#: Coordinates of a point, and points in a leaf of the tree.
-GROUPS, LEAF = 16, 16
+#: Coordinates of a point, and points in a leaf of the tree. With many coordinates, few sets
+#: that differ too much look alike, so few texts are compared in vain.
+GROUPS, LEAF = 256, 16
 
 
 def shingle_set(words: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
@@ -66,6 +67,17 @@ def part_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def pack_point(found: np.ndarray) -> bytes:
+    """The number of a set's shingles in each hash group, one byte each where that is enough."""
+    counts = np.bincount((found >> U64(56)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.int32).tobytes()
+
+
+def unpack_point(packed: bytes) -> np.ndarray:
+    """The counts behind :func:`pack_point`."""
+    return np.frombuffer(packed, dtype=np.uint8 if len(packed) == GROUPS else np.int32)
+
+
 def close_pairs(points: np.ndarray, sizes: np.ndarray, label: np.ndarray,
                 percent: int = PERCENT) -> Iterator[tuple[int, int]]:
     """Pairs with different labels whose points allow enough overlap, by a join of the tree with itself."""
@@ -131,9 +143,8 @@ def _sets(docs: DataFrame, shingle: int, percent: int, full: bool) -> DataFrame:
                        pa.array([int(mix(mix(s).sum(keepdims=True) + U64(len(s))).view(np.int64)[0])
                                  for s in sets], pa.int64())]
             if full:
-                points = [np.bincount((s >> U64(60)).astype(np.int64), minlength=GROUPS) for s in sets]
                 columns += [part.column("text"),
-                            pa.array([p.astype(np.int32).tobytes() for p in points], pa.binary()),
+                            pa.array([pack_point(s) for s in sets], pa.binary()),
                             pa.array([part_keys(s, percent) for s in sets], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
                 columns, ["doc_id", "n_shingles", "id", "text", "point", "keys"][:len(columns)])
@@ -199,7 +210,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: list[tuple]) -> pa.RecordBatch:
-            points = np.stack([np.frombuffer(r[4], dtype=np.int32) for r in rows])
+            points = np.stack([unpack_point(r[4]) for r in rows])
             found = [(rows[i][1], rows[j][1]) for i, j in close_pairs(
                 points, np.array([r[3] for r in rows]), np.array([r[2] for r in rows]), percent)]
             return pa.RecordBatch.from_arrays(
