@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY, draw_hash
-from starfit.operators.evaluate import best_lambda as best_of, lambda_grid, sweep_item, sweep_item_user
+from starfit.operators.evaluate import best_lambda as best_of, lambda_grid, sweep_folds, sweep_item
+from starfit.operators.evaluate import sweep_item_user
 from starfit.operators.split import breaks_and_count, stratum_of
 from starfit.plans import common
 from starfit.plans.oracle_sql import SPLIT_CTES, grid_cte
@@ -239,11 +240,8 @@ def kfold_cv(dev: DataFrame, lams: list[float], k: int = 5, seed: int = 3) -> Da
     """
     if k < 2:
         raise ValueError("k-fold cross-validation needs k >= 2")
-    dealt = materialize(deal_folds(dev, k, seed))
-    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
-    fit = dealt.select(F.explode(others).alias("cv_fold"), "user_id", "movie_id", "rating")
-    score = dealt.select(F.col("fold").alias("cv_fold"), "user_id", "movie_id", "rating")
-    per_fold = sweep_item_user(fit, score, lams, by=["cv_fold"])
+    dealt = materialize(deal_folds(dev, k, seed), "folds")
+    per_fold = sweep_folds(dealt, k, lams)
     return (per_fold.groupBy("lam")
             .agg(F.count(F.lit(1)).cast("int").alias("folds"),
                  F.sum(F.col("n") - F.col("n_missing")).alias("scored"),

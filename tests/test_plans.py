@@ -33,6 +33,12 @@ def test_sweep_shuffles_do_not_grow_with_grid(parts):
         assert word not in large
 
 
+def test_sweep_moves_each_row_once_whatever_the_grid(parts):
+    # A copy of each row per penalty, made before the shuffle, would fill the disks.
+    plan = physical(sweep_item_user(parts.train, parts.test, lambda_grid()))
+    assert "Generate explode" not in plan
+
+
 def test_split_has_no_python_and_no_stratum_wide_window(parts):
     plan = parts.labelled._jdf.queryExecution().executedPlan().toString()
     for word in BANNED:
