@@ -6,7 +6,7 @@ All ratings below are made up for the test.
 import numpy as np
 import pytest
 
-from starfit.operators.factorization import factor_report, factorize_residuals, residual_components
+from starfit.operators.factorization import _ritz, factor_report, factorize_residuals, residual_components
 from starfit.operators.model import fit_baseline, residuals
 from starfit.plans import common, models
 from starfit.sources import tables
@@ -48,6 +48,27 @@ def test_components_of_the_ratings_match_a_dense_matrix(spark, sf001):
         assert abs(found[c + 1].to_numpy() @ vt[c]) >= 0.9999
 
 
+def test_components_settle_when_groups_share_a_pattern():
+    """Twelve groups of users and movies with one pattern: every singular value stands twelve times."""
+    rng = np.random.default_rng(0)
+    matrix = np.kron(np.eye(12), rng.normal(size=(60, 50)) * (rng.random((60, 50)) < 0.3))
+    v = np.linalg.qr(rng.normal(size=(600, 8)))[0]
+    vs, ws = [], []
+    for _ in range(40):
+        w = matrix.T @ (matrix @ v)
+        vs, ws = [*vs, v], [*ws, w]
+        x = np.hstack([*vs, *ws])
+        values, coef, settled = _ritz(x.T @ x, 3)
+        if settled:
+            break
+        v = np.linalg.qr(w)[0]
+    assert settled
+    largest = np.linalg.norm(matrix, 2) ** 2
+    assert list(values) == pytest.approx([largest] * 3, rel=1e-5)
+    axes = np.hstack(vs) @ coef
+    assert np.abs(matrix.T @ (matrix @ axes) - axes * values).max() < 1e-3 * largest
+
+
 def test_factors_improve_held_out_error(spark):
     rng = np.random.default_rng(5)
     users, movies = 60, 40
