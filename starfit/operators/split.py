@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY, draw_hash
-from starfit.session import materialize
+from starfit.session import discard, materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 MAX_PREFIX = 4
@@ -243,8 +243,10 @@ def three_way_split(valid: DataFrame, p_validation: float = 0.1, p_test: float =
     identity columns and ``split``, read from the tables that the two draws
     wrote. A filter on ``split`` reaches them, so that train alone is one scan.
     """
-    first = dev_validation_split(materialize(valid.select(*IDENTITY), "valid"),
-                                 p_validation, seeds[0])
+    stored = materialize(valid.select(*IDENTITY), "valid")
+    first = dev_validation_split(stored, p_validation, seeds[0])
+    # Both parts of the first split have been written.
+    discard(stored)
     dev = first.where(F.col("split") == "dev").select(*IDENTITY)
     second = train_test_split(dev, p_test, seeds[1])
     validation = first.where(F.col("split") == "validation").select(*IDENTITY, "split")

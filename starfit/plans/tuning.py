@@ -211,9 +211,10 @@ def deal_folds(dev: DataFrame, k: int, seed: int) -> DataFrame:
     A row's position in its stratum is its hash bucket's offset plus its rank
     inside the bucket. Buckets are sized to about ``FOLD_BUCKET_ROWS`` rows, so
     no window spans more than one bucket, and the offsets join on the same
-    (stratum, bucket) keys as the window, reusing its partitioning.
+    (stratum, bucket) keys as the window, reusing its partitioning. ``dev`` is read
+    three times and should be stored.
     """
-    base = materialize(dev.select(*IDENTITY), "cv-dev")
+    base = dev.select(*IDENTITY)
     breaks, n = breaks_and_count(base)
     prefix = max(1, min(8, math.ceil(math.log(max(n / FOLD_BUCKET_ROWS, 1.0), 16)) or 1))
     keyed = (base.withColumn("stratum", stratum_of(breaks))
