@@ -188,28 +188,26 @@ def run_daily_movie_counts(stream: DataFrame, out_root: str, max_delay_days: int
 
     The watermark trails the greatest rating time seen by ``max_delay_days`` and
     a second, so that a rating exactly that late still counts (times are whole seconds);
-    state for older days is dropped, and rows older than the watermark are
-    ignored. Updated groups are appended after each batch; the latest row per
-    group is its current count.
+    state for older ratings is dropped, and rows older than the watermark are
+    ignored. State is kept for seen ratings only: each one passes once, so the
+    counts of a batch are appended, and a group's count is the sum over batches.
     """
     valid = (stream.where(is_valid())
              .withColumn("event_ts", event_time("rated_at"))
              .withWatermark("event_ts", f"{int(max_delay_days)} days 1 second")
              .dropDuplicates([*IDENTITY, "event_ts"]))
-    daily = (valid.groupBy("movie_id", F.window("event_ts", "1 day"),
-                           F.to_date("rated_at").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum_rating")))
     sink = BatchSink(f"{out_root}/updates", DAILY_ROWS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch.select("movie_id", "day", "n", "sum_rating",
+        daily = (batch.groupBy("movie_id", F.window("event_ts", "1 day"), F.to_date("rated_at").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum_rating")))
+        sink.write(daily.select("movie_id", "day", "n", "sum_rating",
                                 F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(process), f"{out_root}/_checkpoint")
-    latest = F.max_by(F.struct("n", "sum_rating"), "batch_id")
-    return (sink.read(stream.sparkSession).groupBy("movie_id", "day").agg(latest.alias("v"))
-            .select("movie_id", "day", F.col("v.n").alias("n"),
-                    (F.col("v.sum_rating") / F.col("v.n")).alias("mean_rating")))
+    _run(valid.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
+    return (sink.read(stream.sparkSession).groupBy("movie_id", "day")
+            .agg(F.sum("n").alias("n"), F.sum("sum_rating").alias("sum_rating"))
+            .select("movie_id", "day", "n", (F.col("sum_rating") / F.col("n")).alias("mean_rating")))
 
 
 ITEM_EFFECTS = "movie_id bigint, n bigint, b_i double"

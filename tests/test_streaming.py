@@ -117,3 +117,19 @@ def test_daily_counts_with_a_late_batch(spark, out_dir):
     assert got[(7, "2006-04-21")] == 1
     # The group with a too-late row may fall short by that row, never more.
     assert got[(5, "2006-01-01")] in (2, 3)
+
+
+def test_daily_counts_keep_state_for_seen_ratings_only(spark, out_dir):
+    import datetime as dt
+    import os
+    from starfit.streaming.jobs import run_daily_movie_counts, table_stream
+    day = dt.datetime(2006, 1, 1, 12)
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz"
+    landing = os.path.join(out_dir, "landing")
+    # Made-up arrivals: the second file repeats a rating of the first and adds one for the same day.
+    for name, rows in (("ratings-1", [(1, 5, 4.0, day, day), (2, 5, 3.0, day, day)]),
+                       ("ratings-2", [(2, 5, 3.0, day, day), (3, 5, 0.5, day, day)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{name}.parquet")
+        got = run_daily_movie_counts(table_stream(spark, landing, "ratings"), f"{out_dir}/run").collect()
+    assert [tuple(row) for row in got] == [(5, day.date(), 3, 2.5)]
+    assert os.listdir(f"{out_dir}/run/_checkpoint/state") == ["0"]
