@@ -13,13 +13,12 @@ Draw
     partitioning, executor count or reruns.
 
     A window over a whole stratum would put a quarter of the data in one task.
-    Instead rows are bucketed by a hash prefix (about sqrt(n) buckets, at most
-    16^4), the small (stratum, bucket) count table gives each bucket's offset,
-    and whole buckets are taken or left. Only the boundary bucket of each
-    stratum goes on: it is bucketed again by the next hash digits while it is
-    large, and finally ranked row by row. Broadcast tables stay at most
-    (strata x 16^4) rows and the ranked rows at most a million per stratum,
-    whatever the input size.
+    Instead rows are counted by a hash prefix (about sqrt(n) buckets, at most
+    16^4), which shows the one bucket per stratum where its share ends. While
+    that bucket is large it is counted again by further hash digits; then its
+    rows are ranked to find the last drawn one. A row is drawn if it does not
+    come after that one, so no table of drawn and undrawn rows is written: the
+    leading hash digits are stored with the ratings, and each reader compares them.
 
 Warm holdout
     A drawn row stays held out only if its movie and its user both occur among
@@ -35,8 +34,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.functions.ratings import IDENTITY, draw_hash
-from starfit.session import discard, materialize
+from starfit.functions.ratings import IDENTITY, KEY_DIGITS, draw_hash, draw_key
+from starfit.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 MAX_PREFIX = 4
@@ -46,8 +45,8 @@ def bucket_prefix(n: int) -> int:
     """Hex digits of the first-level hash prefix: about sqrt(n) buckets, at most 16^4.
 
     That balances the two small pieces of the draw: the (stratum, bucket)
-    count table that is broadcast, and the boundary bucket per stratum that
-    is refined or ranked row by row.
+    count table, and the boundary bucket per stratum that is refined or ranked
+    row by row.
     """
     if n <= 1:
         return 1
@@ -60,10 +59,11 @@ def quartile_breaks(df: DataFrame, col: str = "rating") -> list[float]:
 
 
 def breaks_and_count(df: DataFrame, col: str = "rating") -> tuple[list[float], int]:
-    """Distinct quartile breaks of ``col`` and the row count, in one aggregation."""
-    row = df.agg(F.percentile(col, QUARTILES).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    """Distinct quartile breaks of ``col`` and the row count, from the count of each value."""
+    row = (df.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
+           .agg(F.percentile(col, QUARTILES, F.col("_cnt")).alias("q"), F.sum("_cnt").alias("n")).first())
     if row is None or row["q"] is None:
-        return [], 0 if row is None else int(row["n"])
+        return [], 0 if row is None else int(row["n"] or 0)
     return sorted({float(v) for v in row["q"]}), int(row["n"])
 
 
@@ -71,8 +71,7 @@ def stratum_of(breaks: list[float], col: str = "rating") -> Column:
     """Stratum number (1-based) of a value given the sorted breaks."""
     if len(breaks) <= 1:
         return F.lit(1)
-    arr = F.array(*[F.lit(float(b)) for b in breaks])
-    below = F.size(F.filter(arr, lambda b: b < F.col(col)))
+    below = sum((F.col(col) > F.lit(float(b))).cast("int") for b in breaks)
     return F.greatest(F.lit(1), below).cast("int")
 
 
@@ -104,75 +103,65 @@ def holdout_size(n: str, p: float) -> Column:
     return F.expr(f"(`{n}` * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
 
 
-def _bucket_plan(rows: DataFrame, stratum: str, digit: F.Column, p: float | None) -> DataFrame:
-    """Per (stratum, bucket): row count and how many of its rows are still to be drawn.
+def _key_name(seed: int) -> str:
+    return f"_draw{int(seed)}"
 
-    Buckets are taken in hash order, so a bucket's share is the stratum's need
-    minus the rows of the buckets before it. On the first level the need is
-    ceil(p * n) from the stratum's total count (``p`` given); on deeper levels
-    it is the ``_need`` column the rows carry. At most (strata x 16^4) rows.
-    """
-    if p is None:
-        counts = rows.groupBy(stratum, digit.alias("_bucket"), "_need").agg(
-            F.count(F.lit(1)).alias("_cnt")).withColumnRenamed("_need", "_stratum_need")
-    else:
-        whole = Window.partitionBy(stratum)
-        counts = (rows.groupBy(stratum, digit.alias("_bucket")).agg(F.count(F.lit(1)).alias("_cnt"))
-                  .withColumn("_n", F.sum("_cnt").over(whole))
-                  .withColumn("_stratum_need", holdout_size("_n", p)))
-    before = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return materialize(
-        counts.select(stratum, "_bucket", "_cnt",
-                      (F.col("_stratum_need")
-                       - F.coalesce(F.sum("_cnt").over(before), F.lit(0))).alias("_need")),
-        "draw-plan")
+
+def with_draw_keys(df: DataFrame, seeds: tuple[int, ...]) -> DataFrame:
+    """Add the draw key of each seed, so that splits of the stored result need not hash again."""
+    return df.withColumns({_key_name(seed): draw_key(seed) for seed in seeds})
+
+
+def _by_stratum(stratum: str, values: dict[int, Column]) -> Column:
+    """The value of the row's stratum; null for a stratum without one."""
+    return F.get(F.array(*[values.get(i, F.lit(None)) for i in range(max(values) + 1)]), F.col(stratum))
 
 
 def stratified_draw(df: DataFrame, p: float, seed: int, stratum: str = "stratum",
-                    prefix: int = 4, max_ranked: int = 1_000_000,
-                    rows: int | None = None) -> DataFrame:
+                    prefix: int = 4, max_ranked: int = 1_000_000) -> DataFrame:
     """Add boolean ``drawn``: exactly ceil(p*n) rows of each stratum, by seeded hash order.
 
-    ``df`` must hold the identity columns and ``stratum``; it is read more than
-    once, so pass a materialized (or cheaply re-read) frame. The first level
-    buckets rows by ``prefix`` hex digits of the hash; while a stratum's
-    boundary bucket still holds more than ``max_ranked`` rows, only that
-    bucket is split again by the next four digits. Every level broadcasts a
-    table of at most (strata x 16^4) rows, and the final row-by-row ranking
-    covers at most ``max_ranked`` rows per stratum. With ``rows`` (the input's
-    row count) given, the size check of the boundary bucket is skipped when
-    even the whole input would fit in ``max_ranked``.
+    ``df`` must hold the identity columns and ``stratum``, a small whole number; it is
+    read two or three times, so pass a stored frame, best with its draw keys
+    (:func:`with_draw_keys`). Rows are first counted by ``prefix`` hex digits of the
+    hash. The bucket where a stratum's share ends is counted again by one more digit
+    while it holds more than ``max_ranked`` rows, and then ranked row by row. Only
+    one row per stratum reaches the driver each time.
     """
-    out_cols = list(df.columns) + ["drawn"]
-    pending = df.withColumn("_h", draw_hash(seed))
-    decided = []
-    start, width, share = 1, max(1, min(int(prefix), 4)), p
+    name = _key_name(seed)
+    keyed = df if name in df.columns else df.withColumn(name, draw_key(seed))
+    key = F.col(name)
+    before = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    width = max(1, min(int(prefix), 4))
+    inside, need = keyed, None
     while True:
-        digit = F.substring("_h", start, width)
-        plan = _bucket_plan(pending, stratum, digit, share)
-        # The plan has at most (strata x 16^4) rows, whatever the input size.
-        planned = (pending.drop("_need").withColumn("_bucket", digit)
-                   .join(F.broadcast(plan), [stratum, "_bucket"]))
-        boundary = (F.col("_need") > 0) & (F.col("_need") < F.col("_cnt"))
-        decided.append(planned.where(~boundary)
-                       .withColumn("drawn", F.col("_need") >= F.col("_cnt")).select(*out_cols))
-        if rows is not None and rows <= max_ranked:
-            largest = None
-        else:
-            largest = plan.where(boundary).agg(F.max("_cnt")).first()[0]
-        pending = planned.where(boundary).select(*df.columns, "_h", "_need")
-        start += width
-        if largest is None or largest <= max_ranked or start + 4 > 33:
+        bucket = F.substring(F.hex(key), 1, width)
+        counts = inside.groupBy(stratum, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_cnt"))
+        if need is None:
+            counts = counts.withColumn("_n", F.sum("_cnt").over(Window.partitionBy(stratum)))
+            need = holdout_size("_n", p)
+        ends = (counts.withColumn("_need", need - F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+                .where("_need > 0 AND _need <= _cnt").select(stratum, "_bucket", "_cnt", "_need").collect())
+        if not ends:
+            return df.withColumn("drawn", F.lit(False))
+        inside = keyed.where(bucket == _by_stratum(stratum, {r[stratum]: F.lit(r["_bucket"]) for r in ends}))
+        need = _by_stratum(stratum, {r[stratum]: F.lit(r["_need"]) for r in ends})
+        if width == KEY_DIGITS or max(r["_cnt"] for r in ends) <= max_ranked:
             break
-        pending = materialize(pending, "draw-boundary")
-        width, share = 4, None
+        width += 1
     order = Window.partitionBy(stratum).orderBy("_h", *IDENTITY)
-    ranked = pending.withColumn("drawn", F.row_number().over(order) <= F.col("_need"))
-    out = ranked.select(*out_cols)
-    for part in decided:
-        out = part.unionByName(out)
-    return out
+    # The few rows at the end are moved before they are hashed, which keeps the pass that finds them short.
+    last = (inside.repartition(stratum).withColumn("_h", draw_hash(seed)).withColumn("_rank", F.row_number().over(order))
+            .withColumn("_tied", F.coalesce(F.lead(name).over(order) == key, F.lit(False)))
+            .where(F.col("_rank") == need)
+            .select(stratum, name, "_tied", "_h", *[F.col(c).cast("string").alias(c) for c in IDENTITY]).collect())
+    drawn = key <= _by_stratum(stratum, {r[stratum]: F.lit(r[name]) for r in last})
+    if any(r["_tied"] for r in last):
+        # An undrawn row has the last drawn row's key: the whole hash and the identity decide.
+        end = _by_stratum(stratum, {r[stratum]: F.struct(F.lit(r["_h"]).alias("_h"), *[
+            F.lit(r[c]).cast(df.schema[c].dataType).alias(c) for c in IDENTITY]) for r in last})
+        drawn = drawn & (F.struct(draw_hash(seed).alias("_h"), *IDENTITY) <= end)
+    return keyed.withColumn("drawn", F.coalesce(drawn, F.lit(False))).select(*df.columns, "drawn")
 
 
 def warm_rows(drawn_df: DataFrame) -> DataFrame:
@@ -197,30 +186,28 @@ def holdout_split(df: DataFrame, p: float, seed: int, held_label: str, kept_labe
     """Stratify, draw and label one split of distinct ratings.
 
     ``df`` is read several times (quartiles, bucket counts, draw, key
-    lookups), so it should be a stored or materialized table. All rows are
-    written once, with the draw; after that only the drawn ones are, with
-    their labels. The result reads undrawn rows where they already lie.
+    lookups), so it should be a stored table, best with its draw keys. Only the
+    drawn rows are written, with their labels. The result reads undrawn rows
+    where they already lie.
 
-    Output: identity columns, ``stratum``, ``split`` (``held_label`` for warm
+    Output: the columns of ``df``, ``stratum``, ``split`` (``held_label`` for warm
     drawn rows, ``cold_label`` for drawn rows with an unseen movie or user,
     ``kept_label`` for undrawn rows).
     """
-    base = df.select(*IDENTITY)
-    breaks, n = breaks_and_count(base)
-    strat = base.withColumn("stratum", stratum_of(breaks))
-    drawn = materialize(stratified_draw(strat, p, seed, prefix=bucket_prefix(n), rows=n), "draw")
+    breaks, n = breaks_and_count(df)
+    drawn = stratified_draw(df.withColumn("stratum", stratum_of(breaks)), p, seed, prefix=bucket_prefix(n))
     label = F.when(F.col("warm"), F.lit(held_label)).otherwise(F.lit(cold_label))
-    held = materialize(warm_rows(drawn).select(*IDENTITY, "stratum", label.alias("split")), "held")
-    kept = drawn.where(~F.col("drawn")).select(*IDENTITY, "stratum", F.lit(kept_label).alias("split"))
+    held = materialize(warm_rows(drawn).select(*df.columns, "stratum", label.alias("split")), "held")
+    kept = drawn.where(~F.col("drawn")).select(*df.columns, "stratum", F.lit(kept_label).alias("split"))
     return kept.unionByName(held)
 
 
 def dev_validation_split(valid: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
     """Hold out a stratified share as ``validation``; rows with an unseen movie or user
-    return to ``dev``. Output: identity, stratum, split ('dev' or 'validation'),
-    returned (drawn but sent back to dev)."""
+    return to ``dev``. Output: the columns of ``valid``, stratum, split ('dev' or
+    'validation'), returned (drawn but sent back to dev)."""
     out = holdout_split(valid, p, seed, "validation", "dev", "returned")
-    return out.select(*IDENTITY, "stratum",
+    return out.select(*valid.columns, "stratum",
                       F.when(F.col("split") == "returned", F.lit("dev"))
                       .otherwise(F.col("split")).alias("split"),
                       (F.col("split") == "returned").alias("returned"))
@@ -240,14 +227,12 @@ def three_way_split(valid: DataFrame, p_validation: float = 0.1, p_test: float =
 
     The first split holds out validation (cold rows return to dev); the second
     splits dev into train and test (cold test rows are dropped). Output:
-    identity columns and ``split``, read from the tables that the two draws
-    wrote. A filter on ``split`` reaches them, so that train alone is one scan.
+    identity columns and ``split``. All ratings are written once, and the drawn ones
+    again with their labels. A filter on ``split`` reaches these tables.
     """
-    stored = materialize(valid.select(*IDENTITY), "valid")
+    stored = materialize(with_draw_keys(valid.select(*IDENTITY), seeds), "valid")
     first = dev_validation_split(stored, p_validation, seeds[0])
-    # Both parts of the first split have been written.
-    discard(stored)
-    dev = first.where(F.col("split") == "dev").select(*IDENTITY)
+    dev = first.where(F.col("split") == "dev").select(*stored.columns)
     second = train_test_split(dev, p_test, seeds[1])
     validation = first.where(F.col("split") == "validation").select(*IDENTITY, "split")
     return second.select(*IDENTITY, "split").unionByName(validation)

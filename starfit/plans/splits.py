@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.ratings import IDENTITY
 from starfit.operators.split import (
-    dev_validation_split, quartile_breaks, strata_summary, train_test_split)
+    dev_validation_split, quartile_breaks, strata_summary, train_test_split, with_draw_keys)
 from starfit.plans import common, intake
 from starfit.plans.oracle_sql import SPLIT_CTES, VALID_CTE
 from starfit.session import materialize
@@ -43,7 +43,7 @@ FROM st GROUP BY stratum
 def split_dev_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded stratified tenth as validation; drawn rows with an unseen movie or user
     return to dev. Columns: identity, stratum, split ('dev' or 'validation')."""
-    out = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
+    out = dev_validation_split(materialize(with_draw_keys(common.valid(spark, data_dir), common.SEEDS[:1]), "valid"),
                                common.P_VALIDATION, common.SEEDS[0])
     return out.select(*IDENTITY, "stratum", "split")
 
@@ -58,9 +58,9 @@ FROM w1
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev rows labelled 'train', 'test' (a seeded stratified fifth) or 'dropped'
     (drawn but with a movie or user absent from train)."""
-    first = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
-                                 common.P_VALIDATION, common.SEEDS[0])
-    dev = first.where(F.col("split") == "dev").select(*IDENTITY)
+    valid = materialize(with_draw_keys(common.valid(spark, data_dir), common.SEEDS), "valid")
+    first = dev_validation_split(valid, common.P_VALIDATION, common.SEEDS[0])
+    dev = first.where(F.col("split") == "dev").select(*valid.columns)
     return train_test_split(dev, common.P_TEST, common.SEEDS[1]).select(*IDENTITY, "stratum", "split")
 
 
@@ -137,7 +137,7 @@ FROM labels l LEFT JOIN per USING (split)
 def write_dev_validation(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Store ``dev``, ``validation`` and ``returned`` (drawn rows sent back to dev)
     as one committed group; returns rows per table."""
-    out = dev_validation_split(materialize(common.valid(spark, data_dir), "valid"),
+    out = dev_validation_split(materialize(with_draw_keys(common.valid(spark, data_dir), common.SEEDS[:1]), "valid"),
                                common.P_VALIDATION, common.SEEDS[0])
     named = {"dev": out.where(F.col("split") == "dev").select(*IDENTITY, "stratum"),
              "validation": out.where(F.col("split") == "validation").select(*IDENTITY, "stratum"),

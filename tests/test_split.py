@@ -100,3 +100,19 @@ def test_one_value_gives_one_stratum(spark):
     assert {r[0] for r in out.select("stratum").distinct().collect()} == {1}
     drawn = out.where("split = 'validation' or returned").count()
     assert drawn == math.ceil(25 / 10)
+
+
+def test_the_split_writes_undrawn_ratings_once(spark, valid, monkeypatch):
+    from starfit.operators import split
+    written = []
+
+    def counted(df, *args):
+        stored = store(df, *args)
+        written.append(stored.count())
+        return stored
+
+    store = split.materialize
+    monkeypatch.setattr(split, "materialize", counted)
+    three_way_split(valid)
+    # Every rating once, then the drawn ones (a tenth, and a fifth of the rest) with their labels.
+    assert sum(written) < 1.4 * valid.count()
