@@ -1,6 +1,7 @@
 """Group effects, stored factors, hit rates and similar movies on made-up ratings."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from starfit.operators.factor_model import fit_factor_model, load_factor_model,
 from starfit.operators.group_effects import group_effect_curves
 from starfit.operators.hit_rate import top_k_hits
 from starfit.operators.model import fit_baseline
+from starfit.operators import similar
 from starfit.operators.similar import similar_movies
 from starfit.plans import extensions
 from tests.helpers import duck, same_rows
@@ -108,6 +110,39 @@ def test_similar_movies_match_a_dense_matrix(spark):
     np.testing.assert_allclose(np.array(found), np.array(sorted(expected), dtype=float), atol=2e-6)
 
 
+def test_similar_movies_form_no_rows_of_pairs(spark):
+    """A user of n movies has n * n pairs, which would fill the disk."""
+    residuals = spark.createDataFrame([(1, m, 1.0 + m) for m in range(40)], "user_id long, movie_id long, residual double")
+    found = similar_movies(residuals, 3)
+    assert not re.search(r"Join[^\n]*user_id", found._jdf.queryExecution().optimizedPlan().toString())
+    # All movies are equally similar, so the smallest ids win.
+    want = [(m, rank, i, 1.0, 1) for m in range(40) for rank, i in enumerate([i for i in range(4) if i != m][:3], 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_blocks_find_the_best_movies_part_by_part(monkeypatch):
+    monkeypatch.setattr(similar, "HELD", 60)
+    monkeypatch.setattr(similar, "STRIPS", 4)
+    rng = np.random.default_rng(5)
+    values = np.where(rng.random((2, 40, 30)) < 0.3, rng.integers(-2, 3, (2, 40, 30)) / 8, np.nan)
+    values[1, :, 10:20] = values[1, :, :10]  # equal movies tie
+
+    def block(number):
+        user, place = np.nonzero(~np.isnan(values[number]))
+        users, size = np.unique(user, return_counts=True)
+        return similar.Block(number, users, size, place, values[number][user, place])
+    for one, other in ((0, 1), (1, 0), (1, 1)):
+        dots = np.round(np.nan_to_num(values[one]).T @ np.nan_to_num(values[other]), 6)
+        common = (~np.isnan(values[one])).astype(int).T @ ~np.isnan(values[other])
+        want = {(2 * a + one, 2 * b + other, dots[a, b], common[a, b]) for a in range(30)
+                for b in sorted((b for b in range(30) if dots[a, b] > 0 and (one != other or a != b)),
+                                key=lambda b: (-dots[a, b], b))[:3]}
+        found = [tuple(row.values()) for part in similar.best_of_block(block(one), block(other), 2, 3)
+                 for row in part.to_pylist()]
+        assert len(found) == len(want)
+        np.testing.assert_allclose(sorted(found), sorted(want), atol=1.1e-6)
+
+
 def test_effects_hit_rate_matches_sql(spark, sf001):
     found = extensions.top_ten_hit_rate(spark, sf001).toPandas()
     assert sorted(found.model) == ["effects", "factors"] and found.pairs.nunique() == 1
