@@ -43,6 +43,9 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 1 << 26
 #: Suffixes that one tree may hold.
 BUDGET = 1_000_000
+#: Bytes of text whose words a task takes apart at a time, and phrases it copies at a time.
+TEXT_STEP = 1 << 19
+PHRASE_STEP = 20_000
 #: 1: between words, 2: between pieces, 0: part of a word.
 KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[list(b" \t")] = 1
@@ -94,7 +97,12 @@ class Words:
         """Language and text of phrases."""
         begin, length = self.begins[first], self.ends[first + size - 1] - self.begins[first]
         offsets = np.concatenate([[0], np.cumsum(length)])
-        data = self.raw[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], length)]
+        data = np.empty(offsets[-1], dtype=np.uint8)
+        # Each byte needs a place of eight bytes while it is copied, so only some phrases are copied at a time.
+        for start in range(0, len(first), PHRASE_STEP):
+            stop = min(start + PHRASE_STEP, len(first))
+            low, high = offsets[start], offsets[stop]
+            data[low:high] = self.raw[np.arange(low, high) + np.repeat((begin - offsets[:-1])[start:stop], length[start:stop])]
         text = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return {"lang": self.languages.take(pa.array(self.lang[first])), "phrase": text}
 
@@ -103,14 +111,16 @@ def scan(docs: DataFrame, read: Callable[[Words], dict], schema: str, held_rows:
     """Apply ``read`` to the words of all texts; equal rows of a task become one with their number ``n``."""
     def counted(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         table = pa.concat_tables(tables)
+        tables.clear()  # what was counted is not kept while the result is sent
         columns = [name for name in table.column_names if name != "n"]
-        summed = table.group_by(columns).aggregate([("n", "sum")]).rename_columns([*columns, "n"])
-        kinds = [pa.string() if pa.types.is_large_string(f.type) else f.type for f in summed.schema]
-        yield from summed.cast(pa.schema(list(zip(summed.column_names, kinds)))).to_batches(100_000)
+        table = table.group_by(columns).aggregate([("n", "sum")]).rename_columns([*columns, "n"])
+        for part in table.to_batches(100_000):
+            kinds = [pa.string() if pa.types.is_large_string(f.type) else f.type for f in part.schema]
+            yield part.cast(pa.schema(list(zip(part.schema.names, kinds))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_STEP):
             words = Words(batch)
             if len(words):
                 found = pa.table(read(words))
@@ -118,7 +128,7 @@ def scan(docs: DataFrame, read: Callable[[Words], dict], schema: str, held_rows:
                 rows += len(found)
             if rows >= held_rows:
                 yield from counted(held)
-                held, rows = [], 0
+                rows = 0
         if held:
             yield from counted(held)
 
@@ -187,7 +197,8 @@ def suffixes(docs: DataFrame, pairs: np.ndarray, heavy: dict[int, np.ndarray], l
             shared[more] = length
         return words.phrases(first, size) | {"part": (prefix % U64(groups)).astype(np.int64), "shared": shared}
 
-    return scan(docs, read, "lang string, phrase string, part long, shared int, n long")
+    # Suffixes are long and seldom equal: holding more of them takes memory and saves few rows.
+    return scan(docs, read, "lang string, phrase string, part long, shared int, n long", held_rows=250_000)
 
 
 def leaf_totals(suffix: pa.Table, longest: int, min_count: int) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -65,6 +66,20 @@ def test_collocations(docs, rows, budget):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 5, 5, 60)
 
 
+def test_phrases_are_copied_in_little_memory():
+    """Copying many phrases takes a few times their own size, not eight bytes and more for each of theirs."""
+    text = " ".join(f"w{i:07d}" for i in range(200_000))
+    words = collocations.Words(pa.record_batch({"text": [text], "lang": ["en"]}))
+    first = words.starts_of(5)
+    tracemalloc.start()
+    phrases = words.phrases(first, 5)["phrase"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert phrases[0].as_py() == text[:44] and phrases[-1].as_py() == text[-44:] and len(phrases) == 199_996
+    assert phrases[123_456].as_py() == text[123_456 * 9:123_456 * 9 + 44]
+    assert peak < 5 * 44 * len(first)
+
+
 def plain_variants(rows):
     count = Counter()
     for doc_id, text, _ in rows:
