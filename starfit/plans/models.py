@@ -362,12 +362,10 @@ def user_genre_affinity(spark: SparkSession, data_dir: str, lam: float = TUNED_L
               .where(~F.col("genres").isin(*NO_GENRE))
               .select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
               .where(F.col("genre") != "").distinct())
-    # Reduce to (user, movie) first so the genre lookup sees each pair once.
-    per_pair = (resid.groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("residual").alias("r")))
-    return (per_pair.join(genres, "movie_id")
+    # Few users rate a movie twice, so a table of (user, movie) sums would hold nearly every rating in memory.
+    return (resid.select("user_id", "movie_id", "residual").join(genres, "movie_id")
             .groupBy("user_id", "genre")
-            .agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("residual").alias("r"))
             .select("user_id", "genre", "n", (F.col("r") / F.col("n")).alias("mean_residual"),
                     (F.col("r") / (F.col("n") + F.lit(float(lam)))).alias("affinity")))
 
